@@ -14,3 +14,11 @@ run one report and return its DataFrame.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions that run on executors (pandas UDFs, mapInPandas steps) are shipped by
+# value, so executors do not need this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -9,16 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.operators import approx, baskets, customers, delivery_reports, facts, monthly
 from ordermart.operators import dimensions as dims
-from ordermart.operators import facts, monthly
+from ordermart.operators import payments, quality, sales
 from ordermart.plans import marts
-from ordermart.session import configure, new_work_folder
+from ordermart.session import checkpoint_root, configure, new_work_folder
 from ordermart.sources.store import read_table, replace_table
 from ordermart.sources.tables import read_source, read_sources
 
 
 def _src(spark: SparkSession, source_dir: str, *names: str) -> dict[str, DataFrame]:
     configure(spark)
+    checkpoint_root(spark)
     return read_sources(spark, source_dir, names or None)
 
 
@@ -146,3 +148,181 @@ def build_marts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store all marts below a fresh folder; report rows per stored table."""
     s = _src(spark, source_dir)
     return marts.build_marts(spark, s, new_work_folder(spark, "marts"))
+
+
+# --- sales ---------------------------------------------------------------------------------
+
+def _lines(s: dict[str, DataFrame], keep: tuple[str, ...] = ()) -> DataFrame:
+    return sales.categorized_lines(s["order_items"], s["products"], s["category_names"], keep)
+
+
+def top_categories_by_gmv_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir, "order_items", "products", "category_names", "shop_orders")
+    return sales.top_categories_by_gmv(_lines(s), s["shop_orders"])
+
+
+def top_sellers_per_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir, "order_items", "sellers")
+    return sales.top_sellers_per_state(s["order_items"], s["sellers"])
+
+
+def category_year_pivot_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir, "order_items", "products", "category_names", "shop_orders")
+    return sales.category_year_pivot(_lines(s), s["shop_orders"])
+
+
+def category_monthly_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir, "order_items", "products", "category_names", "shop_orders")
+    return sales.category_monthly_sales(_lines(s), s["shop_orders"])
+
+
+def seller_monthly_performance_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir, *ORDER_FEEDS)
+    return sales.seller_monthly_performance(s["order_items"], marts.order_fact(s))
+
+
+def seller_scorecard_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir, *ORDER_FEEDS, "sellers")
+    return sales.seller_scorecard(s["order_items"], s["sellers"], marts.order_fact(s))
+
+
+def state_to_state_flows_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir, "order_items", "sellers", "shop_orders", "order_customers")
+    return sales.state_to_state_flows(s["order_items"], s["sellers"], s["shop_orders"],
+                                      s["order_customers"])
+
+
+def freight_share_by_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir, "order_items", "products", "category_names")
+    return sales.freight_share_by_category(_lines(s, keep=("product_weight_g",)))
+
+
+def orders_for_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir, *ORDER_FEEDS, "products", "category_names")
+    return sales.orders_for_category(_lines(s), marts.order_fact(s))
+
+
+def order_value_histogram_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.order_value_histogram(_fact(spark, source_dir))
+
+
+def product_pairs_in_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.product_pairs_in_orders(_src(spark, source_dir, "order_items")["order_items"])
+
+
+# --- delivery ------------------------------------------------------------------------------
+
+def state_delivery_performance_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delivery_reports.state_delivery_performance(_fact(spark, source_dir))
+
+
+def delivery_stage_breakdown_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delivery_reports.delivery_stage_breakdown(_fact(spark, source_dir))
+
+
+def review_score_by_delay_bucket_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir, *ORDER_FEEDS)
+    return delivery_reports.review_score_by_delay_bucket(marts.order_fact(s), s["order_reviews"])
+
+
+def overdue_backlog_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delivery_reports.overdue_backlog(_src(spark, source_dir, "shop_orders")["shop_orders"])
+
+
+def seller_handoff_compliance_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir, "order_items", "shop_orders")
+    return delivery_reports.seller_handoff_compliance(s["order_items"], s["shop_orders"])
+
+
+def seller_customer_distance_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir, "order_items", "shop_orders", "order_customers", "sellers",
+             "geolocation")
+    return delivery_reports.seller_customer_distance(
+        s["order_items"], s["shop_orders"], s["order_customers"], s["sellers"], s["geolocation"])
+
+
+# --- payments ------------------------------------------------------------------------------
+
+def payment_type_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir, "order_payments", "shop_orders")
+    return payments.payment_type_monthly(s["order_payments"], s["shop_orders"])
+
+
+def installment_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return payments.installment_profile(_src(spark, source_dir, "order_payments")["order_payments"])
+
+
+def payment_item_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return payments.payment_item_reconciliation(_fact(spark, source_dir))
+
+
+# --- customers -----------------------------------------------------------------------------
+
+def _customer_dim(s: dict[str, DataFrame]) -> DataFrame:
+    return dims.dim_customers(s["order_customers"], s["shop_orders"], s["order_items"])
+
+
+def customer_cohort_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir, "shop_orders", "order_customers")
+    return customers.customer_cohort_retention(s["shop_orders"], s["order_customers"])
+
+
+def repeat_purchase_gap_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir, "shop_orders", "order_customers")
+    return customers.repeat_purchase_gap(s["shop_orders"], s["order_customers"])
+
+
+def rfm_scores_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir, "order_customers", "shop_orders", "order_items")
+    return customers.rfm_scores(_customer_dim(s))
+
+
+def lifetime_value_deciles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir, "order_customers", "shop_orders", "order_items")
+    return customers.lifetime_value_deciles(_customer_dim(s))
+
+
+def customer_address_conflicts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_address_conflicts(
+        _src(spark, source_dir, "order_customers")["order_customers"])
+
+
+# --- data quality --------------------------------------------------------------------------
+
+def source_quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.source_quality_report(_src(spark, source_dir))
+
+
+def repeated_feed_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.repeated_feed_rows(_src(spark, source_dir, *quality.CHILD_FEEDS))
+
+
+def reused_review_ids_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.reused_review_ids(_src(spark, source_dir, "order_reviews")["order_reviews"])
+
+
+def review_response_time_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.review_response_time(_src(spark, source_dir, "order_reviews")["order_reviews"])
+
+
+def geolocation_city_variants_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.geolocation_city_variants(_src(spark, source_dir, "geolocation")["geolocation"])
+
+
+# --- approximate and sampled ---------------------------------------------------------------
+
+def approx_distinct_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir, "shop_orders", "order_customers")
+    return approx.approx_distinct_customers(s["shop_orders"], s["order_customers"])
+
+
+def approx_delivery_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_delivery_quantiles(_fact(spark, source_dir))
+
+
+def approx_top_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_top_products(_src(spark, source_dir, "order_items")["order_items"])
+
+
+def stratified_order_sample_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.stratified_order_sample(_src(spark, source_dir, "shop_orders")["shop_orders"])
