@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.operators import approx, baskets, customers, delivery_reports, facts, monthly
 from ordermart.operators import dimensions as dims
 from ordermart.operators import payments, quality, sales
-from ordermart.plans import marts
+from ordermart.plans import export, marts
 from ordermart.session import checkpoint_root, configure, new_work_folder
 from ordermart.sources.store import read_table, replace_table
 from ordermart.sources.tables import read_source, read_sources
@@ -326,3 +326,12 @@ def approx_top_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stratified_order_sample_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.stratified_order_sample(_src(spark, source_dir, "shop_orders")["shop_orders"])
+
+
+# --- exports -------------------------------------------------------------------------------
+
+def partitioned_fact_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the order fact by purchase month to a fresh folder; rows per partition."""
+    folder = new_work_folder(spark, "fact_orders_by_month")
+    export.export_by_month(_fact(spark, source_dir), folder)
+    return export.rows_per_partition(spark, folder)
