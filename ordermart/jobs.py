@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.operators import approx, baskets, customers, delivery_reports, facts, monthly
 from ordermart.operators import dimensions as dims
 from ordermart.operators import payments, quality, sales
-from ordermart.plans import export, marts
+from ordermart.plans import export, incremental, marts
 from ordermart.session import checkpoint_root, configure, new_work_folder
 from ordermart.sources.store import read_table, replace_table
 from ordermart.sources.tables import read_source, read_sources
+from ordermart.streaming import order_streams as streams
 
 
 def _src(spark: SparkSession, source_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -335,3 +336,56 @@ def partitioned_fact_export_job(spark: SparkSession, source_dir: str) -> DataFra
     folder = new_work_folder(spark, "fact_orders_by_month")
     export.export_by_month(_fact(spark, source_dir), folder)
     return export.rows_per_partition(spark, folder)
+
+
+# --- streams -------------------------------------------------------------------------------
+# Each job streams the feeds of ``source_dir`` to completion (availableNow) into a fresh
+# folder and returns what the sink holds afterwards.
+
+UPSERT_COLUMNS = ("order_id", "customer_unique_id", "order_status", "delay_bucket",
+                  "review_count", "payment_count", "item_count", "total_order_value",
+                  "total_payment_value")
+
+
+def stream_monthly_status_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    configure(spark)
+    folder = new_work_folder(spark, "stream_status_counts")
+    streams.start_monthly_status_counts(spark, source_dir, f"{folder}/checkpoint",
+                                        f"{folder}/sink").awaitTermination()
+    return streams.monthly_status_counts_view(spark, f"{folder}/sink")
+
+
+def stream_late_delivery_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    configure(spark)
+    folder = new_work_folder(spark, "stream_late_alerts")
+    streams.start_late_delivery_alerts(spark, source_dir, f"{folder}/checkpoint",
+                                       f"{folder}/sink").awaitTermination()
+    return spark.read.schema("order_id string, customer_id string, days_late int").parquet(
+        f"{folder}/sink")
+
+
+def stream_payment_dedup_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    configure(spark)
+    folder = new_work_folder(spark, "stream_payment_dedup")
+    streams.start_payment_dedup(spark, source_dir, f"{folder}/checkpoint",
+                                f"{folder}/sink").awaitTermination()
+    schema = read_source(spark, source_dir, "order_payments").select(*streams.PAYMENT_COLUMNS).schema
+    return spark.read.schema(schema).parquet(f"{folder}/sink")
+
+
+def stream_hourly_orders_watermarked_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    configure(spark)
+    folder = new_work_folder(spark, "stream_hourly_orders")
+    streams.start_hourly_orders_watermarked(spark, source_dir, f"{folder}/checkpoint",
+                                            f"{folder}/sink").awaitTermination()
+    return spark.read.schema("hour_start timestamp_ntz, hour_end timestamp_ntz, orders long").parquet(
+        f"{folder}/sink")
+
+
+def stream_fact_orders_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    configure(spark)
+    folder = new_work_folder(spark, "stream_fact_upsert")
+    customers = read_source(spark, source_dir, "order_customers")
+    streams.start_fact_orders_upsert(spark, source_dir, customers, f"{folder}/checkpoint",
+                                     f"{folder}/store").awaitTermination()
+    return incremental.current_fact(spark, f"{folder}/store").select(*UPSERT_COLUMNS)
