@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators import approx, baskets, customers, delivery_reports, facts, monthly
+from ordermart.operators import approx, baskets, customers, delivery_reports, facts, models, monthly
 from ordermart.operators import dimensions as dims
-from ordermart.operators import payments, quality, sales
+from ordermart.operators import geometry, payments, quality, sales
 from ordermart.plans import export, incremental, marts
 from ordermart.session import checkpoint_root, configure, new_work_folder
 from ordermart.sources.store import read_table, replace_table
@@ -389,3 +389,36 @@ def stream_fact_orders_upsert_job(spark: SparkSession, source_dir: str) -> DataF
     streams.start_fact_orders_upsert(spark, source_dir, customers, f"{folder}/checkpoint",
                                      f"{folder}/store").awaitTermination()
     return incremental.current_fact(spark, f"{folder}/store").select(*UPSERT_COLUMNS)
+
+
+# --- learned models ------------------------------------------------------------------------
+
+MODEL_FEEDS = ORDER_FEEDS + ("products", "sellers", "geolocation")
+
+
+def _model_features(spark: SparkSession, source_dir: str, with_geo: bool) -> DataFrame:
+    s = _src(spark, source_dir, *MODEL_FEEDS)
+    return models.purchase_features(marts.order_fact(s), s["shop_orders"], s["order_customers"],
+                                    s["order_items"], s["products"], s["sellers"],
+                                    s["geolocation"] if with_geo else None)
+
+
+def late_delivery_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.late_delivery_model(_model_features(spark, source_dir, with_geo=True))
+
+
+def delivery_days_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.delivery_days_model(_model_features(spark, source_dir, with_geo=True))
+
+
+def low_review_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.low_review_model(_fact(spark, source_dir))
+
+
+def customer_segments_kmeans_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir, "order_customers", "shop_orders", "order_items")
+    return models.customer_segments_kmeans(_customer_dim(s))
+
+
+def zip_geometric_median_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return geometry.zip_geometric_median(_src(spark, source_dir, "geolocation")["geolocation"])
