@@ -173,7 +173,10 @@ def geometric_median(points: DataFrame, start: DataFrame,
     sizes = points.groupBy("zip").agg(F.count(F.lit(1)).alias("_n"))
     small = sizes.where(F.col("_n") <= local_limit).select("zip")
     large = sizes.where(F.col("_n") > local_limit).select("zip")
-    local = (points.join(small, "zip", "left_semi")
+    # An explicit partition count keeps adaptive execution from merging the (small, but
+    # CPU-heavy) groups into a single task.
+    parts = points.sparkSession.sparkContext.defaultParallelism
+    local = (points.join(small, "zip", "left_semi").repartition(parts, "zip")
              .groupBy("zip").applyInPandas(_local_medians,
                                            "zip string, median_x double, median_y double"))
     big_points = points.join(large, "zip", "left_semi")

@@ -1,8 +1,10 @@
 """Learned models over the order fact, with Spark ML pipelines.
 
 Features are built with DataFrame aggregations (one shuffle per feed on ``order_id``), then
-encoded and fitted by Spark ML, whose tree and k-means training aggregate statistics
-across partitions instead of collecting rows.  Training frames are checkpointed to the
+encoded and fitted by Spark ML.  The models are linear: logistic regression (L-BFGS, one
+distributed gradient pass per iteration) and least squares solved from the normal
+equations (one aggregation pass), so training cost grows linearly with the orders and
+needs no per-tree jobs.  K-means likewise aggregates centroid statistics per pass.  Training frames are checkpointed to the
 shared checkpoint folder before fitting, so the iterative fit neither recomputes the
 feature plan every pass nor depends on a lineage that a lost executor would replay.
 
@@ -16,11 +18,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,20 +100,26 @@ def _assembled(numeric: tuple[str, ...], categorical: tuple[str, ...]) -> list:
         stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep"))
         stages.append(OneHotEncoder(inputCol=f"{c}_ix", outputCol=f"{c}_oh", handleInvalid="keep"))
         encoded.append(f"{c}_oh")
-    stages.append(VectorAssembler(inputCols=list(numeric) + encoded, outputCol="features",
+    stages.append(VectorAssembler(inputCols=list(numeric) + encoded, outputCol="raw_features",
                                   handleInvalid="keep"))
+    stages.append(StandardScaler(inputCol="raw_features", outputCol="features"))
     return stages
 
 
+def _classifier() -> LogisticRegression:
+    return LogisticRegression(regParam=0.01, maxIter=50)
+
+
 def _prepare(df: DataFrame, numeric: tuple[str, ...], categorical: tuple[str, ...]) -> DataFrame:
     filled = df.fillna(0.0, subset=list(numeric))
     return filled.fillna("none", subset=list(categorical))
 
 
 def _split(df: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Training rows (before ``cutoff``) and rows to score, from one materialized frame."""
     early = F.col("order_purchase_timestamp") < F.lit(cutoff)
-    train = df.where(early).checkpoint(eager=True)
-    return train, df.where(~early)
+    labelled = df.checkpoint(eager=True)
+    return labelled.where(early), labelled.where(~early)
 
 
 def late_delivery_model(features: DataFrame, cutoff: dt.datetime = CUTOFF) -> DataFrame:
@@ -121,16 +129,16 @@ def late_delivery_model(features: DataFrame, cutoff: dt.datetime = CUTOFF) -> Da
                                & F.col("order_estimated_delivery_date").isNotNull()
                                & F.col("order_purchase_timestamp").isNotNull())
                 .withColumn("label", F.col("is_late").cast("double")))
-    numeric = NUMERIC + (("f_distance",) if "f_distance" in features.columns else ())
+    numeric = NUMERIC + (("f_distance", "f_c_lat", "f_c_lng")
+                         if "f_distance" in features.columns else ())
     train, score = _split(_prepare(labelled, numeric, CATEGORICAL), cutoff)
-    gbt = GBTClassifier(maxIter=40, maxDepth=4, stepSize=0.1, seed=SEED, checkpointInterval=10)
-    model = Pipeline(stages=_assembled(numeric, CATEGORICAL) + [gbt]).fit(train)
+    model = Pipeline(stages=_assembled(numeric, CATEGORICAL) + [_classifier()]).fit(train)
     return model.transform(score).select(
         "order_id", vector_to_array("probability")[1].alias("late_probability"))
 
 
 # Delivery days are skewed with a long tail of very late orders.  The model fits the log
-# of (days + DAYS_SHIFT) with squared loss; the back-transformed prediction follows the
+# of (days + DAYS_SHIFT) by least squares; the back-transformed prediction follows the
 # typical (median-like) delivery time, which is what an absolute-error target rewards.
 DAYS_SHIFT = 2.0
 DELIVERY_NUMERIC = ("f_promised", "f_same_state", "f_distance", "f_c_lat", "f_c_lng")
@@ -142,15 +150,14 @@ def delivery_days_model(features: DataFrame, cutoff: dt.datetime = CUTOFF) -> Da
                                & F.col("order_purchase_timestamp").isNotNull())
                 .withColumn("label", F.log(F.greatest(
                     F.col("days_to_deliver_actual").cast("double") + DAYS_SHIFT, F.lit(1.0)))))
-    # Where the parcel goes and how far it travels carry the signal; shallow trees with a
-    # floor on leaf size keep the fit stable when few months of history are available.
+    # Where the parcel goes and how far it travels carry the signal; a small ridge penalty
+    # keeps the fit stable when few months of history are available.
     numeric = DELIVERY_NUMERIC if "f_distance" in features.columns else ("f_promised",
                                                                          "f_same_state")
     categorical = ("customer_state", "seller_state")
     train, score = _split(_prepare(labelled, numeric, categorical), cutoff)
-    gbt = GBTRegressor(maxIter=100, maxDepth=2, minInstancesPerNode=30, stepSize=0.1, seed=SEED,
-                       checkpointInterval=10)
-    model = Pipeline(stages=_assembled(numeric, categorical) + [gbt]).fit(train)
+    regression = LinearRegression(solver="normal", regParam=0.01)
+    model = Pipeline(stages=_assembled(numeric, categorical) + [regression]).fit(train)
     days = F.exp(F.col("prediction")) - DAYS_SHIFT
     return model.transform(score).select(
         "order_id", F.greatest(days, F.lit(0.0)).alias("predicted_days"))
@@ -181,8 +188,7 @@ def low_review_model(fact: DataFrame, cutoff: dt.datetime = CUTOFF) -> DataFrame
     for c in REVIEW_NUMERIC:
         labelled = labelled.withColumn(c, F.col(c).cast("double"))
     train, score = _split(_prepare(labelled, REVIEW_NUMERIC, REVIEW_CATEGORICAL), cutoff)
-    gbt = GBTClassifier(maxIter=40, maxDepth=4, stepSize=0.1, seed=SEED, checkpointInterval=10)
-    model = Pipeline(stages=_assembled(REVIEW_NUMERIC, REVIEW_CATEGORICAL) + [gbt]).fit(train)
+    model = Pipeline(stages=_assembled(REVIEW_NUMERIC, REVIEW_CATEGORICAL) + [_classifier()]).fit(train)
     return model.transform(score).select(
         "order_id", vector_to_array("probability")[1].alias("low_score_probability"))
 
