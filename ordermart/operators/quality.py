@@ -33,49 +33,56 @@ def repeated_feed_rows(feeds: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _check(table: str, name: str, failing: DataFrame) -> DataFrame:
-    """One report row from a one-row frame holding column ``n``."""
-    return failing.select(F.lit(table).alias("table_name"), F.lit(name).alias("check_name"),
-                          F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("failing_rows"))
+def _checks(table: str, failing: DataFrame) -> DataFrame:
+    """Report rows (table, check, failing rows) from a one-row frame of named counts."""
+    names = failing.columns
+    pairs = ", ".join(f"'{n}', `{n}`" for n in names)
+    return failing.selectExpr(f"stack({len(names)}, {pairs}) as (check_name, failing_rows)").select(
+        F.lit(table).alias("table_name"), "check_name",
+        F.coalesce(F.col("failing_rows"), F.lit(0)).cast("long").alias("failing_rows"))
 
 
-def _count_where(df: DataFrame, cond) -> DataFrame:
-    return df.agg(F.count_if(cond).alias("n"))
-
-
-def _unknown(df: DataFrame, key: str, ref: DataFrame, ref_key: str) -> DataFrame:
-    """Rows whose non-NULL ``key`` is missing from ``ref``; a NULL key is also unknown."""
-    keys = ref.select(F.col(ref_key).alias(key)).where(F.col(key).isNotNull())
-    return df.select(key).join(keys, key, "left_anti").agg(F.count(F.lit(1)).alias("n"))
+def _unknown(copies: DataFrame, key: str, ref: DataFrame, ref_key: str) -> DataFrame:
+    """Rows (with their copies) whose ``key`` is missing from ``ref``; NULL keys included."""
+    keys = ref.select(F.col(ref_key).alias(key)).where(F.col(key).isNotNull()).distinct()
+    return copies.select(key, "copies").join(keys, key, "left_anti").agg(F.sum("copies"))
 
 
 def source_quality_report(src: dict[str, DataFrame]) -> DataFrame:
-    """For every raw table and named check, the number of failing rows (0 included)."""
-    checks: list[DataFrame] = []
-    for table, df in src.items():
-        dup = repeated_row_groups(df).agg(F.sum(F.col("copies") - 1).alias("n"))
-        checks.append(_check(table, "repeated_row", dup))
-    for table, key in KEYED.items():
-        df = src[table]
-        keyed = df.agg((F.count(key) - F.count_distinct(key)).alias("n"))
-        checks.append(_check(table, "repeated_key", keyed))
-        checks.append(_check(table, "null_key", _count_where(df, F.col(key).isNull())))
-    orders = src["shop_orders"]
-    for table in CHILD_FEEDS:
-        checks.append(_check(table, "unknown_order",
-                             _unknown(src[table], "order_id", orders, "order_id")))
-    items = src["order_items"]
-    checks.append(_check("order_items", "unknown_product",
-                         _unknown(items, "product_id", src["products"], "product_id")))
-    checks.append(_check("order_items", "unknown_seller",
-                         _unknown(items, "seller_id", src["sellers"], "seller_id")))
-    checks.append(_check("shop_orders", "unknown_customer",
-                         _unknown(orders, "customer_id", src["order_customers"], "customer_id")))
-    checks.append(_check("shop_orders", "contradictory_delivery",
-                         _count_where(orders, D.is_contradictory())))
-    checks.append(_check("shop_orders", "null_purchase_time",
-                         _count_where(orders, F.col("order_purchase_timestamp").isNull())))
-    return reduce(DataFrame.unionByName, checks)
+    """For every raw table and named check, the number of failing rows (0 included).
+
+    Each table is grouped once by all its columns into distinct rows with a copy count;
+    every check of that table is then a weighted count over those groups, and the
+    grouping's shuffle is reused across the checks of one report plan.
+    """
+    copies = {t: df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+              for t, df in src.items()}
+    c = F.col("copies")
+    parts: list[DataFrame] = []
+    for table, g in copies.items():
+        measures = [F.sum(c - 1).alias("repeated_row")]
+        key = KEYED.get(table)
+        if key:
+            measures.append((F.sum(F.when(F.col(key).isNotNull(), c))
+                             - F.count_distinct(key)).alias("repeated_key"))
+            measures.append(F.sum(F.when(F.col(key).isNull(), c)).alias("null_key"))
+        if table == "shop_orders":
+            measures.append(F.sum(F.when(D.is_contradictory(), c)).alias("contradictory_delivery"))
+            measures.append(F.sum(F.when(F.col("order_purchase_timestamp").isNull(), c))
+                            .alias("null_purchase_time"))
+        row = g.agg(*measures)
+        unknown = []
+        if table in CHILD_FEEDS:
+            unknown.append(("unknown_order", "order_id", "shop_orders", "order_id"))
+        if table == "order_items":
+            unknown += [("unknown_product", "product_id", "products", "product_id"),
+                        ("unknown_seller", "seller_id", "sellers", "seller_id")]
+        if table == "shop_orders":
+            unknown.append(("unknown_customer", "customer_id", "order_customers", "customer_id"))
+        parts.append(_checks(table, row))
+        for name, fk, ref, ref_key in unknown:
+            parts.append(_checks(table, _unknown(g, fk, copies[ref], ref_key).toDF(name)))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def reused_review_ids(reviews: DataFrame) -> DataFrame:
