@@ -1,15 +1,15 @@
 """Stored tables: Parquet folders below a root, each wholly replaced on write.
 
 A table is written with ``mode("overwrite")``, so a rerun -- also one after a stop part
-way through -- replaces every file and a table never mixes rows of two runs.  Row counts
-are taken with an ``Observation`` on the write itself, so reporting them costs no second
-scan.  Callers must not write a table that the same plan reads; an overwrite deletes its
-input before the job has read it.
+way through -- replaces every file and a table never mixes rows of two runs.  The reported
+row count is that of the stored table, read back from the Parquet row-group metadata
+without touching column data.  Callers must not write a table that the same plan reads; an
+overwrite deletes its input before the job has read it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -19,13 +19,12 @@ def table_location(root: str, name: str) -> str:
 
 def replace_table(df: DataFrame, root: str, name: str,
                   partition_by: tuple[str, ...] = ()) -> int:
-    """Write ``df`` as table ``name`` below ``root``, replacing it; returns rows written."""
-    obs = Observation(f"rows_{name}")
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    """Write ``df`` as table ``name`` below ``root``, replacing it; returns its row count."""
+    writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(table_location(root, name))
-    return int(obs.get["rows"])
+    return read_table(df.sparkSession, root, name).count()
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
