@@ -1,4 +1,4 @@
-"""Learned models judged on held-out orders (purchased from the cut-off date on)."""
+"""Learned models evaluated on held-out orders (purchased from the cut-off date on)."""
 
 from __future__ import annotations
 
