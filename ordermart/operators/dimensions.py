@@ -68,21 +68,25 @@ def dim_customers(customers: DataFrame, orders: DataFrame, items: DataFrame) ->
 
     All orders count whatever their status.  Lines are summed to one value per order
     before joining, so the person-level aggregation sees one row per order and
-    ``count(order_id)`` equals the distinct order count (order ids are unique).
+    ``count(order_id)`` equals the distinct order count (order ids are unique).  The
+    measures are a hash aggregation over the joined rows; the representative address is a
+    separate aggregation over the customer rows alone (its struct minimum needs a sort-based
+    aggregate), and both results come out partitioned by person, so joining them adds no
+    exchange.
     """
     per_order = (orders.select("order_id", "customer_id",
                                F.to_date("order_purchase_timestamp").alias("purchase_date"))
                  .join(line_value_per_order(items), "order_id", "left"))
-    rows = customers.select("customer_id", "customer_unique_id", "customer_zip_code_prefix",
-                            "customer_city", "customer_state").join(per_order, "customer_id", "left")
-    agg = rows.groupBy("customer_unique_id").agg(
-        representative("customer_zip_code_prefix", "customer_city", "customer_state").alias("a"),
+    rows = customers.select("customer_id", "customer_unique_id").join(per_order, "customer_id", "left")
+    measures = rows.groupBy("customer_unique_id").agg(
         F.count("order_id").alias("total_orders"),
         F.min("purchase_date").alias("first_order_date"),
         F.max("purchase_date").alias("last_order_date"),
         F.sum("line_value").alias("lifetime_value"),
     )
-    return agg.select(
+    address = customers.groupBy("customer_unique_id").agg(
+        representative("customer_zip_code_prefix", "customer_city", "customer_state").alias("a"))
+    return measures.join(address, "customer_unique_id").select(
         "customer_unique_id",
         F.col("a.customer_zip_code_prefix").alias("customer_zip_code_prefix"),
         F.col("a.customer_city").alias("customer_city"),
