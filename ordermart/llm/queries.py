@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import chat, mixing, quality_rules, sharding
+from ordermart.llm import chat, decontamination, mixing, quality_rules, sharding
 from ordermart.llm.tables import read_table, stored
 
 #: Equal shards; the same records are also placed with one shard more.
@@ -46,6 +46,24 @@ def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.judge_documents(documents).drop("text")
 
 
+def find_benchmark_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items and the number of words that leaked into each document."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = stored(decontamination.find_contamination(
+        documents, read_table(spark, folder, "benchmark")).select(
+            F.col("doc_id").alias("key"), "text_hash",
+            decontamination.words_hit(F.col("hits")).alias("hit"), "items"), "benchmark-hits")
+    counted = documents.select(F.col("doc_id").alias("key"), F.xxhash64("text").alias("text_hash"),
+                               F.size(decontamination.words(F.col("text"))).alias("n_words"))
+    items = F.coalesce("items", F.array().cast("array<string>"))
+    return decontamination.keep_matching(counted, found, "left").select(
+        F.col("key").alias("doc_id"), F.col("n_words").cast("long"),
+        F.coalesce("hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
+        F.col("hit").isNotNull().alias("contaminated"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Formats conversations and reads turns and trained text back from the examples."""
     schema = ("conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
