@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import chat, decontamination, mixing, quality_rules, sharding
+from ordermart.llm import chat, decontamination, mixing, near_duplicates, quality_rules, sharding
 from ordermart.llm.tables import read_table, stored
 
 #: Equal shards; the same records are also placed with one shard more.
@@ -40,6 +40,11 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
                         (F.col("size") * F.col("copies")).alias("taken"))
 
 
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_duplicates.link_near_duplicates(read_table(spark, folder, "documents"))
+
+
 def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality figures of every document, and whether line-first cleaning keeps it."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
