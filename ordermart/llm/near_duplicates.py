@@ -43,7 +43,10 @@ MOST_ENUMERATED = 10
 
 def _shingle_sets(data: np.ndarray, offsets: np.ndarray, hasher: tb.SpanHasher,
                   ) -> tuple[np.ndarray, np.ndarray]:
-    """(document, shingle) pairs of a block without repeats, by document and shingle."""
+    """(document, shingle) pairs of a block without repeats, by document and shingle.
+
+    Shingles keep 56 bits of their hash; the lowest byte, always 0, costs nothing in a shuffle.
+    """
     data = tb.LOWER[data]
     starts, ends = tb.word_spans(data, offsets)
     doc = np.searchsorted(offsets, starts, "right") - 1
@@ -59,7 +62,7 @@ def _shingle_sets(data: np.ndarray, offsets: np.ndarray, hasher: tb.SpanHasher,
             total = tb.mix(total + words[first[short] + k])
         tokens.append(total)
         docs.append(short)
-    token, doc = np.concatenate(tokens), np.concatenate(docs)
+    token, doc = np.concatenate(tokens) & np.uint64(0xFFFFFFFFFFFFFF00), np.concatenate(docs)
     order = np.argsort(token)
     order = order[np.argsort(doc[order], kind="stable")]
     token, doc = token[order], doc[order]
@@ -121,7 +124,7 @@ def shared_shingles(documents: DataFrame, ranges: int) -> DataFrame:
         cuts = np.searchsorted(token, _range_starts(ranges))
         parts = [(r, token[a:b], owner[a:b]) for r, (a, b) in
                  enumerate(zip(cuts, [*cuts[1:], len(token)])) if b > a]
-        out = [(r, t.tobytes(), _planes(o)) for r, t, o in parts]
+        out = [(r, _planes(np.diff(t, prepend=np.uint64(0))), _packed_owners(o)) for r, t, o in parts]
         yield pa.RecordBatch.from_arrays(
             [pa.array([x[0] for x in out], pa.int64()), pa.array([x[1] for x in out], pa.binary()),
              pa.array([x[2] for x in out], pa.binary()), pa.nulls(len(out), pa.int64())],
@@ -134,8 +137,9 @@ def shared_shingles(documents: DataFrame, ranges: int) -> DataFrame:
         counted = rows.filter(rows["owners"].is_valid()) if len(rows) else rows
         out_ids, out_tokens = through["id"].to_pylist(), through["tokens"].to_pylist()
         if len(counted):
-            token = np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in counted["tokens"]])
-            owner = np.concatenate([_from_planes(x.as_py()) for x in counted["owners"]])
+            token = np.concatenate([np.cumsum(_from_planes(x.as_py()).view(np.uint64))
+                                    for x in counted["tokens"]])
+            owner = np.concatenate([_unpacked_owners(x.as_py()) for x in counted["owners"]])
             order = np.argsort(token, kind="stable")
             token, owner = token[order], owner[order]
             same = token[1:] == token[:-1]
@@ -158,15 +162,26 @@ def _range_starts(ranges: int) -> np.ndarray:
     return np.array([(r << 64) // ranges for r in range(ranges)], np.uint64)
 
 
-def _planes(ids: np.ndarray) -> bytes:
-    """Ids byte by byte, all lowest bytes first: the high ones then compress to nothing."""
-    return np.ascontiguousarray(ids.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes()
+def _planes(values: np.ndarray) -> bytes:
+    """64-bit values byte by byte, all lowest bytes first: the high ones compress to nothing."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
 
 
 def _from_planes(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
+def _packed_owners(ids: np.ndarray) -> bytes:
+    """Ids as distances from their smallest, which comes first; 0 stands for -1."""
+    low = ids[ids != -1].min(initial=np.iinfo(np.int64).max)
+    return _planes(np.concatenate([[low], np.where(ids == -1, 0, ids - low + 1)]))
+
+
+def _unpacked_owners(data: bytes) -> np.ndarray:
+    values = _from_planes(data)
+    return np.where(values[1:] == 0, -1, values[1:] - 1 + values[0])
+
+
 def _rows_by_document(ids: np.ndarray, token: np.ndarray, part: int) -> Iterator[pa.RecordBatch]:
     """A row for each document with its tokens; ``part`` -1 lets the id decide."""
     if not len(ids):
@@ -294,7 +309,10 @@ def link_near_duplicates(documents: DataFrame, key: str = "doc_id",
              .where((F.col("component") < F.col("other_component"))
                     & ((F.col("n") > small) | (F.col("other_n") > small))
                     & _linked(F.least("n", "other_n"), F.col("n"), F.col("other_n")))
-             .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct())
+             .groupBy(F.col("id").alias("a"), F.col("other_id").alias("b"), "n", "other_n").count()
+             # Beyond its list entries, a set of n has less than the share that a link needs.
+             .where(_linked(F.col("count") + F.ceil(F.greatest("n", "other_n") * PERCENT / 100) - 1,
+                            F.col("n"), F.col("other_n"))).select("a", "b"))
     late = stored(_verified(pairs, sets), "late-links")
     if not late.isEmpty():
         found = stored(connected_components(links.unionAll(late)), "components")

@@ -13,7 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import chat, decontamination, mixing, near_duplicates, quality_rules, sharding
+from ordermart.llm import chat, decontamination, mixing, near_duplicates, quality_model
+from ordermart.llm import quality_rules, sharding
 from ordermart.llm.tables import read_table, stored
 
 #: Equal shards; the same records are also placed with one shard more.
@@ -45,6 +46,17 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.link_near_duplicates(read_table(spark, folder, "documents"))
 
 
+def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The learned quality of every document; a fifth of the ids is never learned from."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    fold = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5, F.lit(0))
+    labels = (read_table(spark, folder, "labels").where(fold != 0)
+              .select("doc_id", F.col("quality").alias("label")))
+    scored = quality_model.score_documents(documents, quality_model.fit(documents, labels))
+    return scored.select("doc_id", (fold == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality figures of every document, and whether line-first cleaning keeps it."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
