@@ -18,6 +18,7 @@ The boundary between small and large is where enumerating subsets costs more tha
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 from math import comb
 
@@ -275,27 +276,27 @@ def link_near_duplicates(documents: DataFrame, key: str = "doc_id",
 
     shared = shared_shingles(texts.where("id is not null"), ranges)
     own = F.size("tokens")
-    sets = stored(shared.join(classes.select(F.col("first").alias("id"), "n"), "id")
-                  .groupBy("id", "n").agg(F.flatten(F.collect_list("tokens")).alias("tokens"))
+    sets = stored(shared.groupBy("id").agg(F.flatten(F.collect_list("tokens")).alias("tokens"))
+                  .join(classes.select(F.col("first").alias("id"), "n"), "id")
                   .withColumn("tokens", F.array_sort(F.array_distinct("tokens")))
                   .withColumn("needed", _keys_needed(F.col("n")) - (F.col("n") - own).cast("int"))
                   .where("needed > 0"), "shared-sets")
 
     keys = stored(sets.select("id", "n", F.explode(F.slice("tokens", F.lit(1), F.col("needed")))
                               .alias("token")), "list-entries")
-    lists = stored(keys.groupBy("token").agg(F.count(F.lit(1)).alias("length"), F.min("id").alias(
-        "lowest"), F.max("id").alias("highest")).where("length > 1"), "lists")
+    pivots = {"lowest": F.min("id"), "highest": F.max("id")} | {
+        f"random{k}": F.min_by("id", F.xxhash64("id", F.lit(k))) for k in range(2)}
+    lists = stored(keys.groupBy("token").agg(F.count(F.lit(1)).alias("length"), *[
+        x.alias(name) for name, x in pivots.items()]).where("length > 1"), "lists")
     small = _cheap_to_enumerate(keys, lists)
-    links = _subset_links(sets.where(F.col("n") <= small))
 
-    # One pivot from either end of the lists: the one that most of a set's lists agree on.
+    # Of each kind of pivot, a set is compared with the one that most of its lists agree on.
     entries = keys.join(lists, "token")
-    for pivot in ("lowest", "highest"):
-        chosen = (entries.where(F.col("id") != F.col(pivot)).groupBy(F.col("id").alias("a"),
-                                                                     F.col(pivot).alias("b"))
-                  .count().groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
-        links = links.unionAll(_verified(chosen, sets))
-    links = stored(links, "near-links")
+    chosen = [entries.where(F.col("id") != F.col(name))
+              .groupBy(F.col("id").alias("a"), F.col(name).alias("b")).count()
+              .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")) for name in pivots]
+    links = stored(_subset_links(sets.where(F.col("n") <= small)).unionAll(
+        _verified(reduce(DataFrame.unionAll, chosen).distinct(), sets)), "near-links")
     found = stored(connected_components(links), "components")
 
     # What is left to compare: pairs of one list that are not yet in one component.

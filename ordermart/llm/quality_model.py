@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm import textbytes as tb
+from ordermart.llm.tables import stored
 
 
 @dataclass(frozen=True)
@@ -116,9 +117,11 @@ def train(texts: list[str], labels: np.ndarray, how: Training = Training()) -> M
 def fit(documents: DataFrame, labels: DataFrame, how: Training = Training()) -> Model:
     """``doc_id, text`` and ``doc_id, label`` -> a model.  Rows without a 0/1 label are ignored."""
     usable = labels.where("label in (0, 1) and doc_id is not null").select("doc_id", "label")
-    short = (documents.select("doc_id", "text").where(F.octet_length("text") <= how.document_bytes)
-             .join(usable, "doc_id"))
-    rows = short.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(how.documents).toPandas()
+    # The ids are picked first, so that only the texts of the sample ever move.
+    sample = stored(usable.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(how.documents),
+                    "labelled-sample")
+    rows = (documents.select("doc_id", "text").where(F.octet_length("text") <= how.document_bytes)
+            .join(sample, "doc_id").toPandas().sort_values(["doc_id", "text"]))
     return train(rows["text"].tolist(), rows["label"].to_numpy(np.int64), how)
 
 

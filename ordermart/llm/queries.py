@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm import chat, decontamination, mixing, near_duplicates, quality_model
-from ordermart.llm import quality_rules, sharding
+from ordermart.llm import quality_rules, sharding, token_counts
 from ordermart.llm.tables import read_table, stored
 
 #: Equal shards; the same records are also placed with one shard more.
@@ -33,6 +33,12 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
+def count_line_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The tokens of every line of every document, each document encoded as a whole."""
+    return token_counts.count_section_tokens(read_table(spark, folder, "documents"),
+                                             token_counts.default_ranks())
+
+
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     frame = stored(mixing.sampling_frame(read_table(spark, folder, "documents")), "mix-frame")
