@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm import chat, decontamination, mixing, near_duplicates, quality_model
-from ordermart.llm import quality_rules, sharding, token_counts
+from ordermart.llm import personal_data, quality_rules, sharding, token_counts
 from ordermart.llm.tables import read_table, stored
 
 #: Equal shards; the same records are also placed with one shard more.
@@ -33,6 +33,17 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
+def find_document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    joined = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("fixed", lambda s: s["kind"] == kind)).cast("long")
+    counts = [count(kind).alias(f"n_{kind}") for kind in personal_data.PATTERN_KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined(F.col("fixed")).cast("binary"), 256)
+                        .alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
 def count_line_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The tokens of every line of every document, each document encoded as a whole."""
     return token_counts.count_section_tokens(read_table(spark, folder, "documents"),
