@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,3 +53,8 @@ def whole_hours_between(start: Column | str, end: Column | str) -> Column:
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
     return F.timestamp_diff("HOUR", s, e)
+
+
+def wall_clock(moment: dt.datetime) -> Column:
+    """A timestamp without time zone; built from text, so no session's zone can shift it."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -203,6 +203,11 @@ def orders_for_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.orders_for_category(_lines(s), marts.order_fact(s))
 
 
+def orders_for_seller_or_product_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir, *ORDER_FEEDS)
+    return sales.orders_for_slices(s["order_items"], marts.order_fact(s))
+
+
 def order_value_histogram_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.order_value_histogram(_fact(spark, source_dir))
 
@@ -404,7 +409,7 @@ def _model_features(spark: SparkSession, source_dir: str, with_geo: bool) -> Dat
 
 
 def late_delivery_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.late_delivery_model(_model_features(spark, source_dir, with_geo=True))
+    return models.late_delivery_model(_model_features(spark, source_dir, with_geo=False))
 
 
 def delivery_days_model_job(spark: SparkSession, source_dir: str) -> DataFrame:

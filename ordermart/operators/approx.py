@@ -14,9 +14,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,45 +47,16 @@ def approx_delivery_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFra
                       F.col("_q")[2].cast("long").alias("p99_days"))
 
 
-def _local_heavy(threshold: float):
-    """Per task: products whose share of the task's rows reaches ``threshold``, and the
-    task's row count (emitted with a NULL product)."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        rows = 0
-        for b in batches:
-            rows += len(b)
-            vc = b["product_id"].value_counts(dropna=False)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        out = []
-        if counts is not None and rows:
-            keep = counts[counts >= threshold * rows]
-            out.append(pd.DataFrame({"product_id": keep.index.astype(object),
-                                     "local_rows": keep.values.astype("int64")}))
-        out.append(pd.DataFrame({"product_id": [None], "local_rows": [rows]}))
-        yield pd.concat(out, ignore_index=True)
-    return run
-
-
-def approx_top_products(items: DataFrame, share: float = 0.005,
-                        candidate_share: float = 0.004) -> DataFrame:
+def approx_top_products(items: DataFrame, share: float = 0.005) -> DataFrame:
     """Products holding at least ``share`` of all order lines, with their line counts.
 
-    Pass 1 proposes, per task, the products reaching ``candidate_share`` of that task's
-    lines (at most 1 / candidate_share per task) and counts all lines.  Pass 2 counts the
-    candidates exactly; the result holds every product reaching ``share`` and none below
-    it, with exact counts (well within the allowed 1%).
+    Tasks count their own lines first, so one row per product and task is shuffled and the
+    counts are exact.  Lines without a product count in the total only.
     """
-    local = items.select("product_id").mapInPandas(
-        _local_heavy(candidate_share), "product_id string, local_rows long")
-    # Materialize the small pass-1 result in the shared checkpoint folder so the scan
-    # runs once for both the total and the candidates.
-    local = local.checkpoint(eager=True)
-    total = local.where(F.col("product_id").isNull()).agg(F.sum("local_rows")).first()[0] or 0
-    candidates = local.where(F.col("product_id").isNotNull()).select("product_id").distinct()
-    counts = (items.select("product_id").join(candidates, "product_id", "left_semi")
-              .groupBy("product_id").agg(F.count(F.lit(1)).alias("lines")))
-    return (counts.where(F.col("lines") >= F.lit(str(share)).cast("decimal(12,10)") * total)
+    counts = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines")).checkpoint()
+    total = counts.agg(F.sum("lines")).first()[0] or 0
+    return (counts.where(F.col("product_id").isNotNull()
+                         & (F.col("lines") >= F.lit(str(share)).cast("decimal(12,10)") * total))
             .select("product_id", F.col("lines").cast("double").alias("approx_lines"),
                     (F.col("lines") * 100.0 / total).alias("share_pct")))
 

@@ -1,18 +1,7 @@
-"""Products bought together: pair support, confidence and lift over order baskets.
+"""Products bought together: support, confidence and lift of product pairs.
 
-A basket is the set of distinct products of one order.  Pairs need support in two baskets,
-so products in fewer than two baskets are pruned first (the a-priori property).  Then:
-
-* Baskets with at most ``max_basket`` remaining products are paired by a self-join on
-  ``order_id``; each emits at most ``max_basket``^2 / 2 pairs, combined map-side before the
-  shuffle.
-* Larger baskets are never expanded into all their pairs.  A pair seen only in large
-  baskets reaches support two only inside the overlap of two large baskets, so pairs are
-  formed within such overlaps alone -- every pair formed there is part of the answer.
-* The large baskets then add to each candidate pair's support through two joins on
-  product membership, which emit one row per (pair, large basket holding its first product).
-
-The result is exact whatever the basket sizes.
+Pairs are formed by joining the distinct products of an order with themselves, after products
+and orders that can form no frequent pair have been left out.
 """
 
 from __future__ import annotations
@@ -20,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BASKET = 1000
-
 
 def _pairs_within(rows: DataFrame, group: list[str]) -> DataFrame:
     """Distinct-product pairs a < b sharing ``group`` values, one row per group and pair."""
@@ -30,8 +17,7 @@ def _pairs_within(rows: DataFrame, group: list[str]) -> DataFrame:
     return a.join(b, group).where(F.col("product_a") < F.col("product_b"))
 
 
-def product_pairs_in_orders(items: DataFrame, min_support: int = 2,
-                            max_basket: int = DEFAULT_MAX_BASKET) -> DataFrame:
+def product_pairs_in_orders(items: DataFrame, min_support: int = 2) -> DataFrame:
     """Pairs a < b of products in the same orders, with support, confidence and lift."""
     baskets = items.select("order_id", "product_id").distinct()
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
@@ -39,31 +25,12 @@ def product_pairs_in_orders(items: DataFrame, min_support: int = 2,
     frequent = per_product.where(F.col("orders") >= min_support)
     kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
 
-    sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
-    small = kept.join(sizes.where(F.col("_size") <= max_basket), "order_id", "left_semi")
-    large = (kept.join(sizes.where(F.col("_size") > max_basket), "order_id", "left_semi")
-             .select("product_id", F.col("order_id").alias("large_order")))
-
-    small_pairs = (_pairs_within(small, ["order_id"]).groupBy("product_a", "product_b")
-                   .agg(F.count(F.lit(1)).alias("_small")))
-    # Products shared by two large baskets, then pairs within each such overlap.
-    overlap = (large.alias("x").join(large.alias("y"), "product_id")
-               .where(F.col("x.large_order") < F.col("y.large_order"))
-               .select("product_id", F.col("x.large_order").alias("o1"),
-                       F.col("y.large_order").alias("o2")))
-    overlap_pairs = _pairs_within(overlap, ["o1", "o2"]).select("product_a", "product_b").distinct()
-    candidates = (small_pairs.select("product_a", "product_b")
-                  .unionByName(overlap_pairs).distinct())
-
-    in_a = large.select(F.col("product_id").alias("product_a"), "large_order")
-    in_b = large.select(F.col("product_id").alias("product_b"), "large_order")
-    large_support = (candidates.join(in_a, "product_a").join(in_b, ["product_b", "large_order"])
-                     .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_large")))
-    support = (candidates.join(small_pairs, ["product_a", "product_b"], "left")
-               .join(large_support, ["product_a", "product_b"], "left")
-               .select("product_a", "product_b",
-                       (F.coalesce("_small", F.lit(0)) + F.coalesce("_large", F.lit(0)))
-                       .alias("pair_orders"))
+    # Orders of one product have no pair; leaving them out keeps most rows from the join.
+    several = (kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+               .select("order_id"))
+    kept = kept.join(several, "order_id", "left_semi")
+    support = (_pairs_within(kept, ["order_id"]).groupBy("product_a", "product_b")
+               .agg(F.count(F.lit(1)).alias("pair_orders"))
                .where(F.col("pair_orders") >= min_support))
 
     oa = frequent.select(F.col("product_id").alias("product_a"), F.col("orders").alias("orders_a"))

@@ -26,6 +26,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.dates import wall_clock
 from ordermart.functions.geo import haversine_km
 from ordermart.operators.delivery_reports import zip_points
 
@@ -115,10 +116,15 @@ def _prepare(df: DataFrame, numeric: tuple[str, ...], categorical: tuple[str, ..
     return filled.fillna("none", subset=list(categorical))
 
 
-def _split(df: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """Training rows (before ``cutoff``) and rows to score, from one materialized frame."""
-    early = F.col("order_purchase_timestamp") < F.lit(cutoff)
-    labelled = df.checkpoint(eager=True)
+def _split(df: DataFrame, features: tuple[str, ...], cutoff: dt.datetime,
+           ) -> tuple[DataFrame, DataFrame]:
+    """Training rows (before ``cutoff``) and rows to score, from one materialized frame.
+
+    Only what the model needs is stored, so rollups that feed no feature are never computed.
+    """
+    early = F.col("order_purchase_timestamp") < wall_clock(cutoff)
+    labelled = df.select("order_id", "order_purchase_timestamp", "label",
+                         *features).checkpoint(eager=True)
     return labelled.where(early), labelled.where(~early)
 
 
@@ -131,7 +137,7 @@ def late_delivery_model(features: DataFrame, cutoff: dt.datetime = CUTOFF) -> Da
                 .withColumn("label", F.col("is_late").cast("double")))
     numeric = NUMERIC + (("f_distance", "f_c_lat", "f_c_lng")
                          if "f_distance" in features.columns else ())
-    train, score = _split(_prepare(labelled, numeric, CATEGORICAL), cutoff)
+    train, score = _split(_prepare(labelled, numeric, CATEGORICAL), numeric + CATEGORICAL, cutoff)
     model = Pipeline(stages=_assembled(numeric, CATEGORICAL) + [_classifier()]).fit(train)
     return model.transform(score).select(
         "order_id", vector_to_array("probability")[1].alias("late_probability"))
@@ -155,7 +161,7 @@ def delivery_days_model(features: DataFrame, cutoff: dt.datetime = CUTOFF) -> Da
     numeric = DELIVERY_NUMERIC if "f_distance" in features.columns else ("f_promised",
                                                                          "f_same_state")
     categorical = ("customer_state", "seller_state")
-    train, score = _split(_prepare(labelled, numeric, categorical), cutoff)
+    train, score = _split(_prepare(labelled, numeric, categorical), numeric + categorical, cutoff)
     regression = LinearRegression(solver="normal", regParam=0.01)
     model = Pipeline(stages=_assembled(numeric, categorical) + [regression]).fit(train)
     days = F.exp(F.col("prediction")) - DAYS_SHIFT
@@ -187,7 +193,8 @@ def low_review_model(fact: DataFrame, cutoff: dt.datetime = CUTOFF) -> DataFrame
                             F.col("days_to_deliver_actual").isNull().cast("double")))
     for c in REVIEW_NUMERIC:
         labelled = labelled.withColumn(c, F.col(c).cast("double"))
-    train, score = _split(_prepare(labelled, REVIEW_NUMERIC, REVIEW_CATEGORICAL), cutoff)
+    train, score = _split(_prepare(labelled, REVIEW_NUMERIC, REVIEW_CATEGORICAL),
+                          REVIEW_NUMERIC + REVIEW_CATEGORICAL, cutoff)
     model = Pipeline(stages=_assembled(REVIEW_NUMERIC, REVIEW_CATEGORICAL) + [_classifier()]).fit(train)
     return model.transform(score).select(
         "order_id", vector_to_array("probability")[1].alias("low_score_probability"))

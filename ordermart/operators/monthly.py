@@ -164,8 +164,7 @@ def weekday_hour_orders(fact: DataFrame) -> DataFrame:
 def gmv_rollup_year_quarter_month(fact: DataFrame) -> DataFrame:
     """GMV and orders by year-quarter-month with subtotals per quarter, year and overall.
 
-    One ``rollup`` aggregation: Spark expands each row into its four grouping levels
-    after the partial aggregation, so the data is shuffled once.
+    Orders are summed by month first; only those few rows are expanded into four levels.
     """
     ts = F.col("order_purchase_timestamp")
     levels = F.create_map(F.lit(0), F.lit("month"), F.lit(1), F.lit("quarter"),
@@ -173,8 +172,10 @@ def gmv_rollup_year_quarter_month(fact: DataFrame) -> DataFrame:
     agg = (fact.where(ts.isNotNull())
            .select(F.year(ts).alias("year"), F.quarter(ts).alias("quarter"),
                    F.month(ts).alias("month"), exact_money("total_order_value").alias("v"))
+           .groupBy("year", "quarter", "month")
+           .agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("v"))
            .rollup("year", "quarter", "month")
-           .agg(F.count(F.lit(1)).alias("orders"), F.sum("v").alias("gmv"),
+           .agg(F.sum("n").alias("orders"), F.sum("v").alias("gmv"),
                 F.grouping_id().alias("_gid")))
     return agg.select(levels[F.col("_gid")].alias("level"), "year", "quarter", "month",
                       "orders", to_double("gmv").alias("gmv"))

@@ -194,6 +194,28 @@ def orders_for_category(lines: DataFrame, fact: DataFrame,
         "avg_review_score", "category_lines")
 
 
+def orders_for_slices(items: DataFrame, fact: DataFrame, slice_name: str | None = None,
+                      slice_id: str | None = None) -> DataFrame:
+    """Order measures for orders holding a line of a seller or product, each order once.
+
+    ``slice_name`` is ``seller`` or ``product``; without it and ``slice_id`` every one that
+    occurs is reported.  Lines are counted per slice and order before the fact is joined.
+    """
+    names = [slice_name] if slice_name else ["seller", "product"]
+    slices = F.explode(F.array(*[F.struct(F.lit(n).alias("slice"), F.col(f"{n}_id").alias(
+        "slice_id")) for n in names]))
+    lines = items.select("order_id", slices.alias("s")).select("s.*", "order_id")
+    if slice_id is not None:
+        lines = lines.where(F.col("slice_id") == slice_id)
+    per_order = lines.groupBy("slice", "slice_id", "order_id").agg(
+        F.count(F.lit(1)).alias("slice_lines"))
+    measures = fact.select("order_id", "purchase_date", "order_status", "is_late",
+                           "total_order_value", "avg_review_score")
+    return per_order.join(measures, "order_id").select(
+        "slice", "slice_id", "order_id", "purchase_date", "order_status",
+        F.col("is_late").cast("long"), "total_order_value", "avg_review_score", "slice_lines")
+
+
 VALUE_BANDS = ((50, "0-50"), (100, "50-100"), (200, "100-200"), (500, "200-500"),
                (1000, "500-1000"))
 

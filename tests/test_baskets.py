@@ -1,4 +1,4 @@
-"""Product pairs against a brute-force count, with large baskets forced onto both paths."""
+"""Product pairs against a brute-force count."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import itertools
 import random
 
 import pandas as pd
-import pytest
 
 from frames import assert_same_rows, data_dir
 from ordermart.operators.baskets import product_pairs_in_orders
@@ -41,20 +40,19 @@ def made_up_items() -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["order_id", "product_id"])
 
 
-@pytest.mark.parametrize("max_basket", [1000, 10, 2])
-def test_pairs_match_brute_force(spark, max_basket):
+def test_pairs_match_brute_force(spark):
     pdf = made_up_items()
     schema = SOURCE_SCHEMAS["order_items"]
     full = pdf.assign(order_item_id=range(len(pdf)), seller_id="s", shipping_limit_date=None,
                       price=None, freight_value=None)[[f.name for f in schema.fields]]
     items = spark.createDataFrame(full, schema)
-    got = product_pairs_in_orders(items, max_basket=max_basket).toPandas()
+    got = product_pairs_in_orders(items).toPandas()
     assert_same_rows(got, brute_force(pdf))
 
 
 def test_pairs_on_table_data(spark):
     folder = data_dir("sf0.1")
     items = spark.read.parquet(f"{folder}/order_items.parquet")
-    got = product_pairs_in_orders(items, max_basket=2).toPandas()
+    got = product_pairs_in_orders(items).toPandas()
     want = brute_force(items.select("order_id", "product_id").toPandas())
     assert_same_rows(got, want)
