@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm import chat, decontamination, mixing, near_duplicates, quality_model
-from ordermart.llm import personal_data, quality_rules, sharding, token_counts
+from ordermart.llm import personal_data, quality_rules, repeats, sharding, token_counts
 from ordermart.llm.tables import read_table, stored
 
 #: Equal shards; the same records are also placed with one shard more.
@@ -58,6 +58,15 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
                         (F.col("size") * F.col("copies")).alias("taken"))
 
 
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the long strings that also occur elsewhere."""
+    left = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes",
+                       (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_duplicates.link_near_duplicates(read_table(spark, folder, "documents"))

@@ -114,6 +114,14 @@ class SpanHasher:
             i = j
         return out
 
+    def runs(self, data: np.ndarray, size: int) -> np.ndarray:
+        """A hash for every run of ``size`` bytes."""
+        if len(data) >= len(self.powers):
+            self._grow(len(data) + 1)
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * self.powers[:len(data)], out=sums[1:])
+        return mix((sums[size:] - sums[:-size]) * self.inverses[:len(data) - size + 1])
+
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
     """A hash for each run of ``size`` consecutive word hashes."""
