@@ -94,9 +94,9 @@ def shingle_digests(documents: DataFrame) -> DataFrame:
 
 
 def shared_shingles(documents: DataFrame, ranges: int) -> DataFrame:
-    """``id, text`` -> ``id, tokens``: the shingles that two or more documents have.
+    """``id, text`` -> ``id, token``: the shingles that two or more documents have.
 
-    A document gets several rows, one for each range of hashes at most.  Within a task's batch
+    Within a task's batch
     repeated shingles are found at once and leave one count behind, so the tasks that count a
     range see a frequent shingle once a batch, not once a document.
     """
@@ -119,7 +119,7 @@ def shared_shingles(documents: DataFrame, ranges: int) -> DataFrame:
         same = token[1:] == token[:-1]
         again = np.concatenate([[False], same]) | np.concatenate([same, [False]])
         first = np.concatenate([[True], ~same])[:len(token)]
-        yield from _rows_by_document(ids[doc[again]], token[again], -1)
+        yield from _rows_by_document(ids[doc[again]], token[again])
         # One entry for each shingle; id -1 stands for two or more documents of this batch.
         token, owner = token[first], np.where(again, -1, ids[doc])[first]
         cuts = np.searchsorted(token, _range_starts(ranges))
@@ -136,7 +136,10 @@ def shared_shingles(documents: DataFrame, ranges: int) -> DataFrame:
         rows = pa.Table.from_batches(known, table.schema)
         through = rows.filter(rows["owners"].is_null()) if len(rows) else rows
         counted = rows.filter(rows["owners"].is_valid()) if len(rows) else rows
-        out_ids, out_tokens = through["id"].to_pylist(), through["tokens"].to_pylist()
+        ids, tokens = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for i, t in zip(through["id"].to_pylist(), through["tokens"].to_pylist()):
+            tokens.append(np.frombuffer(t, np.uint64))
+            ids.append(np.full(len(tokens[-1]), i))
         if len(counted):
             token = np.concatenate([np.cumsum(_from_planes(x.as_py()).view(np.uint64))
                                     for x in counted["tokens"]])
@@ -146,17 +149,15 @@ def shared_shingles(documents: DataFrame, ranges: int) -> DataFrame:
             same = token[1:] == token[:-1]
             again = np.concatenate([[False], same]) | np.concatenate([same, [False]])
             again &= owner != -1
-            for b in _rows_by_document(owner[again], token[again], 0):
-                out_ids += b["id"].to_pylist()
-                out_tokens += b["tokens"].to_pylist()
-        return pa.table({"id": pa.array(out_ids, pa.int64()), "tokens": pa.array(
-            [np.frombuffer(t, np.int64) for t in out_tokens], pa.list_(pa.int64()))})
+            ids.append(owner[again])
+            tokens.append(token[again])
+        return pa.table({"id": np.concatenate(ids), "token": np.concatenate(tokens).view(np.int64)})
 
     dealt_rows = documents.select("id", "text").mapInArrow(
         deal, "part long, tokens binary, owners binary, id long")
     part = F.coalesce(F.when(F.col("part") >= 0, F.col("part")), F.pmod("id", F.lit(ranges)))
     return (dealt_rows.withColumn("part", part).groupBy("part")
-            .applyInArrow(count, "id long, tokens array<long>"))
+            .applyInArrow(count, "id long, token long"))
 
 
 def _range_starts(ranges: int) -> np.ndarray:
@@ -183,8 +184,8 @@ def _unpacked_owners(data: bytes) -> np.ndarray:
     return np.where(values[1:] == 0, -1, values[1:] - 1 + values[0])
 
 
-def _rows_by_document(ids: np.ndarray, token: np.ndarray, part: int) -> Iterator[pa.RecordBatch]:
-    """A row for each document with its tokens; ``part`` -1 lets the id decide."""
+def _rows_by_document(ids: np.ndarray, token: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A row for each document with its tokens; part -1 lets the id decide where it goes."""
     if not len(ids):
         return
     order = np.argsort(ids, kind="stable")
@@ -192,7 +193,7 @@ def _rows_by_document(ids: np.ndarray, token: np.ndarray, part: int) -> Iterator
     cuts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
     tokens = [token[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(ids)])]
     yield pa.RecordBatch.from_arrays(
-        [pa.array(np.full(len(cuts), part)), pa.array(tokens, pa.binary()),
+        [pa.array(np.full(len(cuts), -1)), pa.array(tokens, pa.binary()),
          pa.nulls(len(cuts), pa.binary()), pa.array(ids[cuts])], ["part", "tokens", "owners", "id"])
 
 
@@ -205,6 +206,16 @@ def _linked(common: Column, a: Column, b: Column) -> Column:
     return common * (100 + PERCENT) >= (a + b) * PERCENT
 
 
+def _possible(common: Column, a: str, b: str) -> Column:
+    """Whether two sets can be linked that share ``common`` of their list entries.
+
+    Beyond its list entries a set has one element less than a link needs at least.
+    """
+    rest = F.ceil(F.greatest(a, b) * PERCENT / 100) - 1
+    fits = _linked(F.least(a, b), F.col(a), F.col(b))
+    return fits & _linked(common + rest, F.col(a), F.col(b))
+
+
 def _subset_links(sets: DataFrame) -> DataFrame:
     """Links among small sets, from the subsets that they have in common.
 
@@ -276,13 +287,13 @@ def link_near_duplicates(documents: DataFrame, key: str = "doc_id",
 
     shared = shared_shingles(texts.where("id is not null"), ranges)
     own = F.size("tokens")
-    sets = stored(shared.groupBy("id").agg(F.flatten(F.collect_list("tokens")).alias("tokens"))
+    sets = stored(shared.groupBy("id").agg(F.collect_set("token").alias("tokens"))
                   .join(classes.select(F.col("first").alias("id"), "n"), "id")
-                  .withColumn("tokens", F.array_sort(F.array_distinct("tokens")))
+                  .withColumn("tokens", F.array_sort("tokens"))
                   .withColumn("needed", _keys_needed(F.col("n")) - (F.col("n") - own).cast("int"))
                   .where("needed > 0"), "shared-sets")
 
-    keys = stored(sets.select("id", "n", F.explode(F.slice("tokens", F.lit(1), F.col("needed")))
+    keys = stored(sets.select("id", "n", "needed", F.explode(F.slice("tokens", F.lit(1), F.col("needed")))
                               .alias("token")), "list-entries")
     pivots = {"lowest": F.min("id"), "highest": F.max("id")} | {
         f"random{k}": F.min_by("id", F.xxhash64("id", F.lit(k))) for k in range(2)}
@@ -305,15 +316,13 @@ def link_near_duplicates(documents: DataFrame, key: str = "doc_id",
     mixed = (entries.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y"))
              .where("x < y").select("token"))
     entries = stored(entries.join(mixed, "token"), "open-entries")
-    other = entries.select("token", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "component")])
+    other = entries.select("token", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "needed", "component")])
     pairs = (entries.join(other, "token")
              .where((F.col("component") < F.col("other_component"))
                     & ((F.col("n") > small) | (F.col("other_n") > small))
-                    & _linked(F.least("n", "other_n"), F.col("n"), F.col("other_n")))
+                    & _possible(F.least("needed", "other_needed"), "n", "other_n"))
              .groupBy(F.col("id").alias("a"), F.col("other_id").alias("b"), "n", "other_n").count()
-             # Beyond its list entries, a set of n has less than the share that a link needs.
-             .where(_linked(F.col("count") + F.ceil(F.greatest("n", "other_n") * PERCENT / 100) - 1,
-                            F.col("n"), F.col("other_n"))).select("a", "b"))
+             .where(_possible(F.col("count"), "n", "other_n")).select("a", "b"))
     late = stored(_verified(pairs, sets), "late-links")
     if not late.isEmpty():
         found = stored(connected_components(links.unionAll(late)), "components")

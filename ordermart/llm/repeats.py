@@ -29,7 +29,8 @@ from ordermart.llm.tables import stored
 LENGTH = 200
 #: Bytes hashed at a possible anchor.
 ANCHOR = 32
-#: String starts looked at together; positions must fit into 20 bits.
+#: Bytes looked at together.  A document is only cut if it is longer, and then always in the same
+#: places, so that every pass finds the same stretches.  Positions must fit into 20 bits.
 STARTS = 1 << 19
 #: Stretches whose suffixes one task sorts together, about.
 SORTED_STRETCHES = 3000
@@ -71,7 +72,7 @@ def _all_stretches(texts: DataFrame) -> DataFrame:
         hasher = tb.SpanHasher()
         for batch in batches:
             rows = batch.column(0).to_numpy()
-            for first, _, data, offsets in tb.text_blocks(batch.column(1)):
+            for first, _, data, offsets in tb.text_blocks(batch.column(1), STARTS):
                 doc, number, _, _, anchor, whole = _stretches(data, offsets, hasher)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x) for x in (rows[doc + first], number, anchor, whole)],
@@ -134,7 +135,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
         hasher = tb.SpanHasher()
         for batch in batches:
             rows, wanted = batch.column(0).to_numpy(), batch.column(2)
-            for low, _, data, offsets in tb.text_blocks(batch.column(1)):
+            for low, _, data, offsets in tb.text_blocks(batch.column(1), STARTS):
                 doc, number, first, last, anchor, _ = _stretches(data, offsets, hasher)
                 begin = np.searchsorted(doc, np.arange(len(offsets)))
                 chosen = np.concatenate([np.asarray(wanted[low + d].as_py(), np.int64) + begin[d]
@@ -157,7 +158,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
         hasher = tb.SpanHasher()
         runs = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
-            for low, high, data, offsets in tb.text_blocks(batch.column(1)):
+            for low, high, data, offsets in tb.text_blocks(batch.column(1), STARTS):
                 doc, _, first, last, _, _ = _stretches(data, offsets, hasher)
                 begin = np.searchsorted(doc, np.arange(len(offsets)))
                 removed, kept = [], []
