@@ -114,6 +114,8 @@ def shared_shingles(documents: DataFrame, ranges: int) -> DataFrame:
                     held, size = [], 0
 
     def dealt(ids: np.ndarray, doc: np.ndarray, token: np.ndarray) -> Iterator[pa.RecordBatch]:
+        if not len(token):
+            return
         order = np.argsort(token, kind="stable")
         token, doc = token[order], doc[order]
         same = token[1:] == token[:-1]

@@ -33,7 +33,7 @@ ANCHOR = 32
 #: places, so that every pass finds the same stretches.  Positions must fit into 20 bits.
 STARTS = 1 << 19
 #: Stretches whose suffixes one task sorts together, about.
-SORTED_STRETCHES = 3000
+SORTED_STRETCHES = 1000
 
 
 def _stretches(data: np.ndarray, offsets: np.ndarray, hasher: tb.SpanHasher) -> tuple:
