@@ -5,9 +5,7 @@
   groups stay in the sketch's exact list mode.
 * Quantiles use ``percentile_approx`` (a mergeable quantile summary) with a rank error
   far below what the report allows.
-* Heavy hitters use two passes that shuffle almost nothing: every task proposes products
-  that are frequent within its own rows (any product frequent overall must be frequent in
-  at least one task), then only those candidates are counted exactly.
+* Heavy hitters are counted exactly; tasks add up their own rows before the shuffle.
 * Sampling hashes the order id with the seed, so the sample does not depend on how rows
   are partitioned or in which order a retried task reads them.
 """
