@@ -29,9 +29,10 @@ from ordermart.llm.tables import stored
 LENGTH = 200
 #: Bytes hashed at a possible anchor.
 ANCHOR = 32
-#: Bytes looked at together.  A document is only cut if it is longer, and then always in the same
-#: places, so that every pass finds the same stretches.  Positions must fit into 20 bits.
-STARTS = 1 << 19
+#: Bytes looked at together, few enough for a core's cache.  A document is only cut if it is longer,
+#: and then always in the same places, so that every pass finds the same stretches.  Positions must
+#: fit into 20 bits.
+STARTS = 1 << 16
 #: Stretches whose suffixes one task sorts together, about.
 SORTED_STRETCHES = 1000
 
@@ -117,7 +118,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     empty.  Repeated rows repeat each other's text and lose all of it from 200 bytes on.
     """
     texts = documents.select(F.xxhash64(key, text).alias("row"), F.col(text).alias("text"))
-    cut = _all_stretches(texts)
+    cut = stored(_all_stretches(texts), "stretches")
     place = F.struct("row", "number")
     kinds = cut.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("n"),
                                                F.min(place).alias("first"))
