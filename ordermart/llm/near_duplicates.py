@@ -9,8 +9,9 @@ through others.  It runs in these steps.
 3. Small sets enumerate their subsets: two similar small sets have their whole intersection as
    a common subset.  Linking each member of a subset's group to the smallest is enough.
 4. Large sets scan inverted lists, which hold only as many of a set's shingles as the
-   threshold demands.  Lists link to one pivot first; then only pairs that are still in
-   different components are compared, so a group of copies never expands into all its pairs.
+   threshold demands, the rarest first, so that a passage that very many documents share makes
+   no long lists.  Lists link to one pivot first; then only pairs that are still in different
+   components are compared, so a group of copies never expands into all its pairs.
 
 The boundary between small and large is where enumerating subsets costs more than scanning.
 """
@@ -38,6 +39,8 @@ PERCENT = 75
 RANGE_SHINGLES = 2_000_000
 #: Bytes of text of which a task sorts the shingles at once.
 COUNTED_BYTES = 4 << 20
+#: Shingles are counted in 2 to this power of buckets to tell rare ones from frequent ones.
+RARITY_BITS = 20
 #: Sets above this size never enumerate subsets; it bounds the cost search.
 MOST_ENUMERATED = 10
 
@@ -218,6 +221,37 @@ def _possible(common: Column, a: str, b: str) -> Column:
     return fits & _linked(common + rest, F.col(a), F.col(b))
 
 
+def _list_entries(sets: DataFrame) -> DataFrame:
+    """``id, n, needed, tokens`` -> ``id, n, needed, token``: the rarest tokens of each set.
+
+    Any order of the tokens finds all links, if only it is the same for all sets.  So it is enough
+    to know how many a bucket of tokens holds, and these counts have a fixed size.
+    """
+    counted = (sets.select(F.explode("tokens").alias("token"))
+               .groupBy(F.shiftrightunsigned("token", 64 - RARITY_BITS).alias("bucket"))
+               .agg(F.count(F.lit(1)).alias("count")).toPandas())
+    frequency = np.zeros(1 << RARITY_BITS, np.int64)
+    frequency[counted["bucket"].to_numpy(np.int64)] = counted["count"]
+    shared = sets.sparkSession.sparkContext.broadcast(frequency)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(3)
+            token = lists.flatten().to_numpy()
+            size = np.diff(lists.offsets.to_numpy())
+            row = np.repeat(np.arange(len(batch)), size)
+            bucket = token.view(np.uint64) >> np.uint64(64 - RARITY_BITS)
+            order = np.lexsort((token, shared.value[bucket.astype(np.int64)], row))
+            place = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
+            listed = place < batch.column(2).to_numpy()[row]
+            others = [c.take(pa.array(row[listed])) for c in batch.columns[:3]]
+            yield pa.RecordBatch.from_arrays([*others, pa.array(token[order[listed]])],
+                                             ["id", "n", "needed", "token"])
+
+    return sets.select("id", "n", "needed", "tokens").mapInArrow(
+        rarest, "id long, n long, needed int, token long")
+
+
 def _subset_links(sets: DataFrame) -> DataFrame:
     """Links among small sets, from the subsets that they have in common.
 
@@ -295,8 +329,7 @@ def link_near_duplicates(documents: DataFrame, key: str = "doc_id",
                   .withColumn("needed", _keys_needed(F.col("n")) - (F.col("n") - own).cast("int"))
                   .where("needed > 0"), "shared-sets")
 
-    keys = stored(sets.select("id", "n", "needed", F.explode(F.slice("tokens", F.lit(1), F.col("needed")))
-                              .alias("token")), "list-entries")
+    keys = stored(_list_entries(sets), "list-entries")
     pivots = {"lowest": F.min("id"), "highest": F.max("id")} | {
         f"random{k}": F.min_by("id", F.xxhash64("id", F.lit(k))) for k in range(2)}
     lists = stored(keys.groupBy("token").agg(F.count(F.lit(1)).alias("length"), *[
