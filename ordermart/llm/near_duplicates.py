@@ -40,7 +40,7 @@ RANGE_SHINGLES = 2_000_000
 #: Bytes of text of which a task sorts the shingles at once.
 COUNTED_BYTES = 4 << 20
 #: Shingles are counted in 2 to this power of buckets to tell rare ones from frequent ones.
-RARITY_BITS = 20
+RARITY_BITS = 18
 #: Sets above this size never enumerate subsets; it bounds the cost search.
 MOST_ENUMERATED = 10
 
@@ -229,9 +229,9 @@ def _list_entries(sets: DataFrame) -> DataFrame:
     """
     counted = (sets.select(F.explode("tokens").alias("token"))
                .groupBy(F.shiftrightunsigned("token", 64 - RARITY_BITS).alias("bucket"))
-               .agg(F.count(F.lit(1)).alias("count")).toPandas())
+               .agg(F.count(F.lit(1)).alias("count")).toArrow())
     frequency = np.zeros(1 << RARITY_BITS, np.int64)
-    frequency[counted["bucket"].to_numpy(np.int64)] = counted["count"]
+    frequency[counted["bucket"].to_numpy()] = counted["count"].to_numpy()
     shared = sets.sparkSession.sparkContext.broadcast(frequency)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
