@@ -11,7 +11,8 @@ through others.  It runs in these steps.
 4. Large sets scan inverted lists, which hold only as many of a set's shingles as the
    threshold demands, the rarest first, so that a passage that very many documents share makes
    no long lists.  Lists link to one pivot first; then only pairs that are still in different
-   components are compared, so a group of copies never expands into all its pairs.
+   components are compared, so a group of copies never expands into all its pairs.  Near
+   copies of one text are compared by what sets them apart from it, not by what all share.
 
 The boundary between small and large is where enumerating subsets costs more than scanning.
 """
@@ -300,6 +301,78 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
+def _with_other(rows: DataFrame, on: list[str], condition: Column) -> DataFrame:
+    """``rows`` joined with themselves; the partner's columns start with ``other_``."""
+    other = rows.select(*on, *[F.col(c).alias(f"other_{c}") for c in rows.columns if c not in on])
+    return rows.join(other, on).where(condition)
+
+
+def _references(entries: DataFrame) -> DataFrame:
+    """``id, n, component, reference`` for each set that is on the lists ``entries``.
+
+    The reference is the set of a similar size that has the longest lists among all sets met on
+    the lists, so that near copies of one text agree on a text in their midst.
+    """
+    lengths = entries.groupBy("token").agg(F.count(F.lit(1)).alias("length"))
+    weights = entries.join(lengths, "token").groupBy("id").agg(F.sum("length").alias("weight"))
+    top = (entries.join(weights, "id").groupBy("token")
+           .agg(F.max(F.struct("weight", "id", "n")).alias("top")))
+    fits = _linked(F.least("n", "top.n"), F.col("n"), F.col("top.n"))
+    return (entries.join(top, "token").groupBy("id", "n", "component")
+            .agg(F.max(F.when(fits, F.col("top"))).alias("top"))
+            .select("id", "n", "component", F.coalesce("top.id", "id").alias("reference")))
+
+
+def _differences(sets: DataFrame, references: DataFrame) -> DataFrame:
+    """Each set as its difference from the reference: ``id, n, component, reference, gap, differing``.
+
+    Two sets with the same reference have as many elements in common as their gaps and common
+    differences say: they are linked if 2 * (100 + PERCENT) * common differences >= the sum of
+    their gaps.  Elements that the reference lacks come first, since few other sets have them.
+    """
+    base = sets.select(F.col("id").alias("reference"), F.col("tokens").alias("base"))
+    both = 100 + PERCENT
+    same = F.size(F.array_intersect("tokens", "base"))
+    return (references.join(sets.select("id", "tokens"), "id").join(base, "reference")
+            .select("id", "n", "component", "reference",
+                    (2 * PERCENT * F.col("n") - 2 * both * same + both * F.size("base")).alias("gap"),
+                    F.concat(F.array_except("tokens", "base"), F.array_except("base", "tokens"))
+                    .alias("differing")))
+
+
+def _pairs_by_difference(differences: DataFrame, open_pair: Column) -> DataFrame:
+    """Pairs ``a, b`` that may be linked and have the same reference.
+
+    Sets whose gaps add up to 0 or less are linked, and then both are linked with the set of the
+    smallest gap, which is paired with each of them.  All others must share a difference.  The
+    first that they share leaves enough behind it in both sets, or the two aren't linked.
+    """
+    differences = stored(differences, "differences")
+    closest = differences.groupBy("reference").agg(F.min(F.struct("gap", "id", "component")).alias("closest"))
+    known = differences.join(closest, "reference")
+    direct = (known.where((F.col("gap") + F.col("closest.gap") <= 0)
+                          & (F.col("component") != F.col("closest.component")))
+              .select(F.col("id").alias("a"), F.col("closest.id").alias("b")))
+    unit = 2 * (100 + PERCENT)
+    listed = (known.select("id", "n", "component", "reference", "gap", "closest",
+                           F.size("differing").alias("size"), F.posexplode("differing").alias("place", "token"))
+              .withColumn("left", F.col("size") - F.col("place"))
+              .where(unit * F.col("left") >= F.col("gap") + F.col("closest.gap"))
+              .select("id", "n", "component", "reference", "gap", "left", "token"))
+    gaps = F.col("gap") + F.col("other_gap")
+    shared = _with_other(stored(listed, "difference-lists"), ["reference", "token"],
+                         open_pair & (gaps > 0) & (unit * F.least("left", "other_left") >= gaps))
+    return direct.unionAll(shared.select("id", "other_id"))
+
+
+def _pairs_by_list(entries: DataFrame, open_pair: Column) -> DataFrame:
+    """Pairs ``a, b`` that may be linked and have different references."""
+    pairs = _with_other(entries, ["token"], open_pair & (F.col("reference") != F.col("other_reference"))
+                        & _possible(F.least("needed", "other_needed"), "n", "other_n"))
+    return (pairs.groupBy(F.col("id").alias("a"), F.col("other_id").alias("b"), "n", "other_n").count()
+            .where(_possible(F.col("count"), "n", "other_n")).select("a", "b"))
+
+
 def link_near_duplicates(documents: DataFrame, key: str = "doc_id",
                          text: str = "text") -> DataFrame:
     """``key, n_shingles, component_id`` for every row of ``documents``.
@@ -351,13 +424,11 @@ def link_near_duplicates(documents: DataFrame, key: str = "doc_id",
     mixed = (entries.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y"))
              .where("x < y").select("token"))
     entries = stored(entries.join(mixed, "token"), "open-entries")
-    other = entries.select("token", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "needed", "component")])
-    pairs = (entries.join(other, "token")
-             .where((F.col("component") < F.col("other_component"))
-                    & ((F.col("n") > small) | (F.col("other_n") > small))
-                    & _possible(F.least("needed", "other_needed"), "n", "other_n"))
-             .groupBy(F.col("id").alias("a"), F.col("other_id").alias("b"), "n", "other_n").count()
-             .where(_possible(F.col("count"), "n", "other_n")).select("a", "b"))
+    references = stored(_references(entries), "references")
+    open_pair = ((F.col("component") < F.col("other_component"))
+                 & ((F.col("n") > small) | (F.col("other_n") > small)))
+    pairs = _pairs_by_difference(_differences(sets, references), open_pair).unionAll(
+        _pairs_by_list(entries.join(references.drop("n", "component"), "id"), open_pair)).distinct()
     late = stored(_verified(pairs, sets), "late-links")
     if not late.isEmpty():
         found = stored(connected_components(links.unionAll(late)), "components")

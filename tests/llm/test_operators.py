@@ -28,20 +28,42 @@ def docs(spark):
         rows, "doc_id long, text string, lang string, source string, n_chars long, kept boolean").cache()
 
 
-def test_near_duplicates_match_brute_force(docs):
+def near_groups(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
+    """Number of shingles and smallest linked id of each text, by comparing all pairs."""
     sets = {}
-    for r in docs.collect():
-        w = WORD.findall((r.text or "").lower())
-        sets[r.doc_id] = {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
-    group = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
-    got = {r.doc_id: (r.n_shingles, r.component_id)
-           for r in near_duplicates.link_near_duplicates(docs).collect()}
-    assert got == {i: (len(s), group[i]) for i, s in sets.items()}
+    for i, t in texts.items():
+        w = WORD.findall((t or "").lower())
+        sets[i] = {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
+    links = [(a, b) for a in sets for b in sets
+             if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    group, before = {i: i for i in sets}, None
+    while group != before:
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return {i: (len(s), group[i]) for i, s in sets.items()}
+
+
+def linked(documents) -> dict[int, tuple[int, int]]:
+    return {r.doc_id: (r.n_shingles, r.component_id)
+            for r in near_duplicates.link_near_duplicates(documents).collect()}
+
+
+def test_near_duplicates_match_brute_force(docs):
+    assert linked(docs) == near_groups({r.doc_id: r.text for r in docs.collect()})
+
+
+def test_near_duplicates_in_groups_changed_up_to_the_threshold(spark):
+    """Copies that lost words in up to nine places: many pairs just above and below the limit."""
+    rng, texts = random.Random(7), {}
+    for i in range(160):
+        words = prose(20 + i % 2, 130).split()
+        for place in sorted(rng.sample(range(0, 130, 3), rng.randint(2, 9)), reverse=True):
+            del words[place]
+        texts[i] = " ".join(words)
+    expected = near_groups(texts)
+    assert 5 < len({c for _, c in expected.values()}) < 150
+    assert linked(spark.createDataFrame(list(texts.items()), "doc_id long, text string")) == expected
 
 
 def test_repeats_match_brute_force(docs):
