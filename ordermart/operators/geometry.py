@@ -9,12 +9,14 @@ data point) runs in one of two ways:
   task holds -- is solved inside one task by a vectorized numpy loop (``applyInPandas``);
 * a larger prefix is solved by distributed steps: each step joins its points to the
   current estimate and sums weighted coordinates with partial aggregation, so it is never
-  gathered in one place.  Prefixes stop once their step is below the tolerance, and the
+  gathered in one place.  Prefixes stop once their estimate is proven close enough, and the
   small estimate table is checkpointed every step to keep the lineage short.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,60 +26,68 @@ from ordermart.functions.geo import haversine_km
 
 
 def weighted_points(geo: DataFrame) -> DataFrame:
-    """Distinct (prefix, x=lat, y=lng) points with multiplicity ``c``."""
-    return (geo.where(F.col("geolocation_zip_code_prefix").isNotNull()
-                      & F.col("geolocation_lat").isNotNull() & F.col("geolocation_lng").isNotNull())
+    """Distinct (prefix, x=lat, y=lng) points with multiplicity ``c``.
+
+    Rows without a prefix or with a coordinate that is NULL, NaN or infinite are left out.
+    """
+    finite = [F.abs(F.col(c)) < float("inf") for c in ("geolocation_lat", "geolocation_lng")]
+    return (geo.where(F.col("geolocation_zip_code_prefix").isNotNull() & finite[0] & finite[1])
             .groupBy(F.col("geolocation_zip_code_prefix").alias("zip"),
                      F.col("geolocation_lat").alias("x"), F.col("geolocation_lng").alias("y"))
             .agg(F.count(F.lit(1)).alias("c")))
 
 
-def weiszfeld_step(points: DataFrame, estimate: DataFrame) -> DataFrame:
-    """One Weiszfeld (Vardi-Zhang) step for the prefixes in ``estimate`` (zip, mx, my)."""
-    j = points.join(estimate, "zip")
+def weiszfeld_step(points: DataFrame, estimate: DataFrame, rel_gap: float = 5e-10) -> DataFrame:
+    """One Weiszfeld (Vardi-Zhang) step for the prefixes in ``estimate`` (zip, mx, my).
+
+    Adds the next estimate (nx, ny) and ``settled``: whether (mx, my) is proven to exceed the
+    smallest sum of distances by at most the share ``rel_gap``.
+    """
     dx, dy = F.col("x") - F.col("mx"), F.col("y") - F.col("my")
     d = F.sqrt(dx * dx + dy * dy)
-    away = d > 0
-    w = F.when(away, F.col("c") / d)
-    sums = j.groupBy("zip", "mx", "my").agg(
-        F.sum(w).alias("sw"), F.sum(w * F.col("x")).alias("swx"), F.sum(w * F.col("y")).alias("swy"),
-        F.sum(F.when(~away, F.col("c"))).alias("eta"),
-        F.sum(F.when(away, F.col("c") * dx / d)).alias("rx"),
-        F.sum(F.when(away, F.col("c") * dy / d)).alias("ry"))
-    tx, ty = F.col("swx") / F.col("sw"), F.col("swy") / F.col("sw")
+    w = F.when(d > 0, F.col("c") / d)
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0.0))
+    sums = points.join(estimate, "zip").groupBy("zip", "mx", "my").agg(
+        total(w).alias("sw"), total(w * dx).alias("rx"), total(w * dy).alias("ry"),
+        total(F.when(d == 0, F.col("c").cast("double"))).alias("eta"),
+        total(F.col("c") * d).alias("objective"), F.max(d).alias("farthest"))
     r = F.sqrt(F.col("rx") * F.col("rx") + F.col("ry") * F.col("ry"))
-    eta = F.coalesce(F.col("eta"), F.lit(0.0))
-    # Vardi-Zhang: move toward the Weiszfeld point by (1 - eta / r)+, stay if eta >= r.
-    keep = F.when(eta > 0, F.least(F.lit(1.0), eta / r)).otherwise(F.lit(0.0))
-    nx = F.when(F.col("sw").isNull() | (r == 0), F.col("mx")).otherwise(
-        (1 - keep) * tx + keep * F.col("mx"))
-    ny = F.when(F.col("sw").isNull() | (r == 0), F.col("my")).otherwise(
-        (1 - keep) * ty + keep * F.col("my"))
-    return sums.select("zip", nx.alias("nx"), ny.alias("ny"), "mx", "my")
-
-
-def distributed_median(points: DataFrame, start: DataFrame, max_steps: int = 5000,
-                       tolerance: float = 1e-12, checkpoint_every: int = 10) -> DataFrame:
+    # Points at the estimate hold it back: it stays if they outweigh the pull of the others.
+    move = F.when(r > F.col("eta"), (1 - F.col("eta") / r) / F.col("sw")).otherwise(0.0)
+    excess = F.greatest(r - F.col("eta"), F.lit(0.0)) * F.col("farthest")
+    return sums.select("zip", "mx", "my", (F.col("mx") + move * F.col("rx")).alias("nx"),
+                       (F.col("my") + move * F.col("ry")).alias("ny"),
+                       (excess <= rel_gap * F.col("objective")).alias("settled"))
+
+
+def nearest_points(points: DataFrame, estimate: DataFrame) -> DataFrame:
+    """The data point (zip, mx, my) closest to each prefix's estimate."""
+    dx, dy = F.col("x") - F.col("mx"), F.col("y") - F.col("my")
+    return (points.join(estimate, "zip").groupBy("zip")
+            .agg(F.min(F.struct((dx * dx + dy * dy).alias("d"), "x", "y")).alias("p"))
+            .select("zip", F.col("p.x").alias("mx"), F.col("p.y").alias("my")))
+
+
+def distributed_median(points: DataFrame, start: DataFrame, test_every: int = 10) -> DataFrame:
     """Per prefix, the point minimizing the summed plane distance to its points.
 
-    ``start`` holds (zip, mx, my) initial estimates.  Returns (zip, median_x, median_y).
+    ``start`` holds (zip, mx, my) initial estimates.  Returns (zip, median_x, median_y).  Only
+    proven results are returned.  Since steps merely creep toward a median that is a data
+    point, every ``test_every`` steps the nearest data point is tested itself.
     """
-    active = start.checkpoint(eager=True)
-    done = None
-    for step in range(1, max_steps + 1):
-        moved = weiszfeld_step(points, active)
-        shift = F.greatest(F.abs(F.col("nx") - F.col("mx")), F.abs(F.col("ny") - F.col("my")))
-        moved = moved.withColumn("_settled", shift <= tolerance).checkpoint(eager=True)
-        settled = moved.where("_settled").select("zip", F.col("nx").alias("mx"), F.col("ny").alias("my"))
-        done = settled if done is None else done.unionByName(settled)
-        active = moved.where(~F.col("_settled")).select(
-            "zip", F.col("nx").alias("mx"), F.col("ny").alias("my"))
-        if step % checkpoint_every == 0:
-            done = done.checkpoint(eager=True)
+    active = start.checkpoint()
+    done = active.limit(0)
+    for step in count(1):
+        moved = weiszfeld_step(points, active).checkpoint()
+        done = done.unionByName(moved.where("settled").select("zip", "mx", "my"))
+        active = moved.where("not settled").select("zip", F.col("nx").alias("mx"), F.col("ny").alias("my"))
         if active.isEmpty():
-            break
-    result = done.unionByName(active) if done is not None else active
-    return result.select("zip", F.col("mx").alias("median_x"), F.col("my").alias("median_y"))
+            return done.select("zip", F.col("mx").alias("median_x"), F.col("my").alias("median_y"))
+        if step % test_every == 0:
+            at_point = (weiszfeld_step(points, nearest_points(points, active)).where("settled")
+                        .select("zip", "mx", "my").checkpoint())
+            done = done.unionByName(at_point).checkpoint()
+            active = active.join(at_point, "zip", "left_anti")
 
 
 def _point_is_median(points: np.ndarray, weights: np.ndarray, j: int) -> bool:
@@ -90,7 +100,7 @@ def _point_is_median(points: np.ndarray, weights: np.ndarray, j: int) -> bool:
 
 
 def weiszfeld(points: np.ndarray, weights: np.ndarray, rel_gap: float = 1e-11,
-              max_steps: int = 100_000, check_every: int = 25) -> np.ndarray:
+              check_every: int = 25) -> np.ndarray:
     """Geometric median of weighted points (Vardi-Zhang form of Weiszfeld's iteration).
 
     Each step takes the better of the Weiszfeld point and a damped Newton point (Newton
@@ -105,7 +115,7 @@ def weiszfeld(points: np.ndarray, weights: np.ndarray, rel_gap: float = 1e-11,
     m = (points * weights[:, None]).sum(0) / weights.sum()
     if len(points) == 1:
         return points[0].copy()
-    for step in range(max_steps):
+    for step in count():
         diff = points - m
         d = np.sqrt((diff * diff).sum(1))
         away = d > 0
@@ -136,7 +146,6 @@ def weiszfeld(points: np.ndarray, weights: np.ndarray, rel_gap: float = 1e-11,
             # Both steps are descent steps; neither improves beyond rounding: converged.
             return candidate if best < objective else m
         m = candidate
-    return m
 
 
 def _objective(points: np.ndarray, weights: np.ndarray, m: np.ndarray) -> float:

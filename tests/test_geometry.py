@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 
 from frames import data_dir
-from ordermart.operators.geometry import weiszfeld, zip_geometric_median
+from ordermart.operators.geometry import (distributed_median, weighted_points, weiszfeld,
+                                          zip_geometric_median)
 
 
 def objective(points, m):
@@ -66,3 +67,21 @@ def test_zip_medians_meet_tolerance(spark, local_limit):
         if len(np.unique(pts, axis=0)) == 1:
             assert (row["median_lat"], row["median_lng"]) == tuple(pts[0])
     assert isinstance(got, pd.DataFrame)
+
+
+def test_distributed_steps_end_at_a_data_point(spark):
+    # Made-up triangle whose widest corner, just over 120 degrees, is the median.
+    corners = [(0.0, 0.0), (1.0, 0.0), (0.5, 0.288)]
+    points = spark.createDataFrame([("a", x, y, 1) for x, y in corners] + [("b", 3.0, 4.0, 2)],
+                                   "zip string, x double, y double, c long")
+    start = spark.createDataFrame([("a", 0.5, 0.096), ("b", 3.0, 4.0)], "zip string, mx double, my double")
+    got = {r.zip: (r.median_x, r.median_y) for r in distributed_median(points, start).collect()}
+    assert got == {"a": corners[2], "b": (3.0, 4.0)}
+
+
+def test_points_without_finite_coordinates_are_left_out(spark):
+    rows = [("a", 1.0, 2.0), ("a", 1.0, 2.0), ("a", float("nan"), 2.0), ("a", 1.0, float("-inf")),
+            ("a", None, 2.0), (None, 1.0, 2.0)]
+    geo = spark.createDataFrame(rows, "geolocation_zip_code_prefix string, geolocation_lat double, "
+                                      "geolocation_lng double")
+    assert [tuple(r) for r in weighted_points(geo).collect()] == [("a", 1.0, 2.0, 2)]
