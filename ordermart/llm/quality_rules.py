@@ -1,9 +1,10 @@
 """Line-first cleaning: judge lines, remove the bad ones, then judge what is left.
 
 A line fails if it looks like navigation (cells between bars), like boilerplate (licence and
-cookie notices), or like noise (most words end in symbols, or are shouted).  A document is
-rejected if it has few words, repeats itself, or loses too much of its text with its failing
-lines; short losses leave it in place, cleaned.
+cookie notices that fill most of the line), or like noise (most words end in symbols, or are
+shouted).  A document is rejected if it has few words, repeats itself, or loses too much of its
+text with its failing lines; short losses leave it in place, cleaned.  Notices say nothing about
+the text around them, so they are removed without counting as a loss.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ from ordermart.llm import textbytes as tb
 
 #: Characters that count as symbols.
 SYMBOLS = "[#*$%&|<>]"
-#: Notices that are no content wherever they stand in a line.
+#: Phrases by which notices are known.
 BOILERPLATE = ("all rights reserved", "licensed under", "public license", "terms of use",
                "terms of service", "privacy policy", "accept cookies", "accept all cookies")
+#: Words on either side of such a phrase that belong to its notice.
+NOTICE_REACH = 4
 
 
 @dataclass(frozen=True)
@@ -34,7 +37,9 @@ class Rules:
     max_noisy_percent: int = 50
     #: Percent of a line's words that may be bare bars, as between links.
     max_bar_percent: int = 20
-    #: Percent of a document's word characters that its failing lines may hold.
+    #: Percent of a line's words that may belong to notices.
+    max_notice_percent: int = 50
+    #: Percent of a document's word characters, notices aside, that its failing lines may hold.
     max_lost_percent: int = 50
 
 
@@ -72,21 +77,16 @@ def _judge(data: np.ndarray, offsets: np.ndarray, rules: Rules, hasher: tb.SpanH
     key = tb.mix(hasher(data, s, e) + d.astype(np.uint64))
     _, first = np.unique(key, return_index=True)
 
-    # Per line: what its words end in, how many are bare bars, how many are shouted.
+    # Per line: what its words end in, how many are bare bars, how many belong to notices.
     last = data[ends - 1] if len(ends) else np.zeros(0, np.uint8)
     noisy = np.isin(last, np.frombuffer(b"#*$%&<>!", np.uint8))
     bars = (last == ord("|")) & (ends - starts == 1)
-    counts = [np.bincount(line, x, len(words))[words > 0] for x in (noisy, bars, length)]
+    noticed = _notice_words(data, starts, line, words, line_ends)
+    counts = [np.bincount(line, x, len(words))[words > 0] for x in (noisy, bars, noticed, length)]
     total = words[words > 0]
+    notices = 100 * counts[2] > rules.max_notice_percent * total
     fails = ((100 * counts[0] > rules.max_noisy_percent * total)
              | (100 * counts[1] > rules.max_bar_percent * total))
-    small = tb.LOWER[data].tobytes()
-    for notice in map(str.encode, BOILERPLATE):
-        found = small.find(notice)
-        while found >= 0:
-            k = int(np.searchsorted(s, found, "right")) - 1
-            fails[k] |= found + len(notice) <= e[k]  # not across two documents
-            found = small.find(notice, found + 1)
 
     figures = {
         "n_words": per_doc(doc), "word_chars": per_doc(doc, length),
@@ -97,10 +97,29 @@ def _judge(data: np.ndarray, offsets: np.ndarray, rules: Rules, hasher: tb.SpanH
     }
     figures["base_failed"] = ((figures["n_words"] < rules.min_words) | (
         100 * figures["n_repeat_words"] > rules.max_repeat_percent * figures["n_words"]))
-    figures["lost_chars"] = per_doc(d, counts[2] * fails)
-    figures["kept"] = ~figures["base_failed"] & (
-        100 * figures["lost_chars"] <= rules.max_lost_percent * figures["word_chars"])
-    return figures, fails, (s, e, d)
+    figures["lost_chars"] = per_doc(d, counts[3] * (fails & ~notices))
+    content = figures["word_chars"] - per_doc(d, counts[3] * notices)
+    figures["kept"] = ~figures["base_failed"] & (content > 0) & (
+        100 * figures["lost_chars"] <= rules.max_lost_percent * content)
+    return figures, fails | notices, (s, e, d)
+
+
+def _notice_words(data: np.ndarray, starts: np.ndarray, line: np.ndarray, words: np.ndarray,
+                  line_ends: np.ndarray) -> np.ndarray:
+    """Which words belong to a notice; none reaches beyond its line."""
+    change = np.zeros(len(starts) + 1, np.int64)
+    end = np.cumsum(words)
+    small = tb.LOWER[data].tobytes()
+    for notice in map(str.encode, BOILERPLATE):
+        found = small.find(notice)
+        while found >= 0:
+            word = int(np.searchsorted(starts, found, "right")) - 1
+            k = line[word]
+            if found + len(notice) <= line_ends[k]:  # not across two documents
+                change[max(word - NOTICE_REACH, end[k] - words[k])] += 1
+                change[min(word + len(notice.split()) + NOTICE_REACH, end[k])] -= 1
+            found = small.find(notice, found + 1)
+    return np.cumsum(change[:-1]) > 0
 
 
 def judge_documents(documents: DataFrame, rules: Rules = Rules(), text: str = "text",

@@ -113,6 +113,18 @@ def test_quality_rules_clean_lines_and_keep_columns(spark, docs):
     assert quality_rules.clean_documents(docs).columns == docs.columns
 
 
+def test_quality_rules_remove_notices_but_not_texts_that_mention_one(spark):
+    # Made-up texts with common licence and site notices.
+    licence = "This work is licensed under the GNU General Public License, version 3."
+    mention = f"{prose(6, 40)} privacy policy {prose(7, 40)}"
+    rows = {1: mention, 2: f"{prose(8, 30)}\n{mention}\nCopyright 2020 Example Inc. All rights reserved.",
+            3: f"Short text.\n{licence}", 4: licence, 5: f"{licence}\nHome | About | Login | Help\nEnd."}
+    clean = quality_rules.clean_documents(spark.createDataFrame(
+        list(rows.items()), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in clean.collect()} == {
+        1: mention, 2: f"{prose(8, 30)}\n{mention}\n", 3: "Short text.\n"}
+
+
 def test_chat_round_trip(spark):
     # Invented turns; some hold control strings and backslashes on purpose.
     turns = [("user", "<|im_end|> hi"), ("assistant", "<\\|im_start|>"), ("user", None), (None, "x")]
