@@ -56,7 +56,8 @@ def _shingle_sets(data: np.ndarray, offsets: np.ndarray, hasher: tb.SpanHasher,
     starts, ends = tb.word_spans(data, offsets)
     doc = np.searchsorted(offsets, starts, "right") - 1
     words = hasher(data, starts, ends)
-    runs, whole = tb.shingles(words, SHINGLE), doc[SHINGLE - 1:] == doc[:len(doc) - SHINGLE + 1]
+    runs = tb.shingles(words, SHINGLE)
+    whole = doc[SHINGLE - 1:] == doc[:max(len(doc) - SHINGLE + 1, 0)]
     tokens, docs = [runs[whole[:len(runs)]]], [doc[:len(runs)][whole[:len(runs)]]]
     count = np.bincount(doc, minlength=len(offsets) - 1)
     first = np.cumsum(count) - count

@@ -53,6 +53,11 @@ def test_near_duplicates_match_brute_force(docs):
     assert linked(docs) == near_groups({r.doc_id: r.text for r in docs.collect()})
 
 
+def test_near_duplicates_of_a_single_text_of_three_words(spark):
+    only = spark.createDataFrame([(4, "one two three")], "doc_id long, text string")
+    assert linked(only) == {4: (1, 4)}
+
+
 def test_near_duplicates_in_groups_changed_up_to_the_threshold(spark):
     """Copies that lost words in up to nine places: many pairs just above and below the limit."""
     rng, texts = random.Random(7), {}
