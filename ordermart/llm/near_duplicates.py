@@ -127,12 +127,12 @@ def shared_shingles(documents: DataFrame, ranges: int) -> DataFrame:
         again = np.concatenate([[False], same]) | np.concatenate([same, [False]])
         first = np.concatenate([[True], ~same])[:len(token)]
         yield from _rows_by_document(ids[doc[again]], token[again])
-        # One entry for each shingle; id -1 stands for two or more documents of this batch.
-        token, owner = token[first], np.where(again, -1, ids[doc])[first]
+        # One entry for each shingle; those of two or more documents of this batch have no owner.
+        token, owner, owned = token[first], ids[doc[first]], ~again[first]
         cuts = np.searchsorted(token, _range_starts(ranges))
-        parts = [(r, token[a:b], owner[a:b]) for r, (a, b) in
+        parts = [(r, token[a:b], _packed_owners(owner[a:b], owned[a:b])) for r, (a, b) in
                  enumerate(zip(cuts, [*cuts[1:], len(token)])) if b > a]
-        out = [(r, _planes(np.diff(t, prepend=np.uint64(0))), _packed_owners(o)) for r, t, o in parts]
+        out = [(r, _planes(np.diff(t, prepend=np.uint64(0))), o) for r, t, o in parts]
         yield pa.RecordBatch.from_arrays(
             [pa.array([x[0] for x in out], pa.int64()), pa.array([x[1] for x in out], pa.binary()),
              pa.array([x[2] for x in out], pa.binary()), pa.nulls(len(out), pa.int64())],
@@ -150,12 +150,13 @@ def shared_shingles(documents: DataFrame, ranges: int) -> DataFrame:
         if len(counted):
             token = np.concatenate([np.cumsum(_from_planes(x.as_py()).view(np.uint64))
                                     for x in counted["tokens"]])
-            owner = np.concatenate([_unpacked_owners(x.as_py()) for x in counted["owners"]])
+            owner, owned = map(np.concatenate, zip(*[_unpacked_owners(x.as_py())
+                                                     for x in counted["owners"]]))
             order = np.argsort(token, kind="stable")
-            token, owner = token[order], owner[order]
+            token, owner, owned = token[order], owner[order], owned[order]
             same = token[1:] == token[:-1]
             again = np.concatenate([[False], same]) | np.concatenate([same, [False]])
-            again &= owner != -1
+            again &= owned
             ids.append(owner[again])
             tokens.append(token[again])
         return pa.table({"id": np.concatenate(ids), "token": np.concatenate(tokens).view(np.int64)})
@@ -180,15 +181,16 @@ def _from_planes(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
-def _packed_owners(ids: np.ndarray) -> bytes:
-    """Ids as distances from their smallest, which comes first; 0 stands for -1."""
-    low = ids[ids != -1].min(initial=np.iinfo(np.int64).max)
-    return _planes(np.concatenate([[low], np.where(ids == -1, 0, ids - low + 1)]))
+def _packed_owners(ids: np.ndarray, owned: np.ndarray) -> bytes:
+    """Ids as distances from their smallest, which comes first; 0 stands for no owner."""
+    low = ids[owned].min(initial=np.iinfo(np.int64).max)
+    return _planes(np.concatenate([[low], np.where(owned, ids - low + 1, 0)]))
 
 
-def _unpacked_owners(data: bytes) -> np.ndarray:
+def _unpacked_owners(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The ids, and which of them are owners."""
     values = _from_planes(data)
-    return np.where(values[1:] == 0, -1, values[1:] - 1 + values[0])
+    return values[1:] - 1 + values[0], values[1:] != 0
 
 
 def _rows_by_document(ids: np.ndarray, token: np.ndarray) -> Iterator[pa.RecordBatch]:

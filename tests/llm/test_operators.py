@@ -58,6 +58,13 @@ def test_near_duplicates_of_a_single_text_of_three_words(spark):
     assert linked(only) == {4: (1, 4)}
 
 
+def test_near_duplicates_take_any_integer_as_key(spark):
+    base = prose(10, 60)
+    texts = {-1: base, 3: base + " more", -7: prose(11, 60), 0: prose(11, 60) + " more"}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert linked(rows.repartitionByRange(4, "doc_id")) == near_groups(texts)
+
+
 def test_near_duplicates_in_groups_changed_up_to_the_threshold(spark):
     """Copies that lost words in up to nine places: many pairs just above and below the limit."""
     rng, texts = random.Random(7), {}
