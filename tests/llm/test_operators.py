@@ -78,7 +78,7 @@ def test_near_duplicates_in_groups_changed_up_to_the_threshold(spark):
     assert linked(spark.createDataFrame(list(texts.items()), "doc_id long, text string")) == expected
 
 
-def test_repeats_match_brute_force(docs):
+def check_repeats(docs):
     data = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
     seen: dict[bytes, int] = {}
     for t in data.values():
@@ -90,6 +90,26 @@ def test_repeats_match_brute_force(docs):
         assert bytes(r.kept) == bytes(c for i, c in enumerate(t) if i not in gone), r.doc_id
 
 
+def test_repeats_match_brute_force(docs):
+    check_repeats(docs)
+
+
+def test_repeats_of_a_common_line_are_sorted_in_small_groups(spark, monkeypatch):
+    """One line between other words in all texts; some share more around it, in part or whole."""
+    line, before, after = prose(12, 25), prose(13, 30), prose(14, 30)
+    texts = [f"{prose(100 + i, 40)} {before[-(i % 7) * 20:] if i % 7 else ''}{line}"
+             f"{after[:(i % 5) * 25]} {prose(300 + i, 40)}" for i in range(120)]
+    sort = repeats._sort_group
+
+    def sort_few(table):
+        assert len(table) < 60
+        return sort(table)
+
+    monkeypatch.setattr(repeats, "SORTED_STRETCHES", 8)
+    monkeypatch.setattr(repeats, "_sort_group", sort_few)
+    check_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+
+
 def test_decontamination_finds_long_and_short_items(spark, docs):
     passage = " ".join(prose(2, 300).split()[40:55])
     bench = spark.createDataFrame([(7, passage.upper()), (8, "two"), (9, None)], "item_id long, text string")
