@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm import chat, decontamination, mixing, near_duplicates, quality_model
-from ordermart.llm import personal_data, quality_rules, repeats, sharding, token_counts
+from ordermart.llm import personal_data, quality_rules, repeats, sharding, token_counts, word_bpe
 from ordermart.llm.tables import read_table, stored
 
 #: Equal shards; the same records are also placed with one shard more.
@@ -107,6 +107,16 @@ def find_benchmark_text(spark: SparkSession, folder: str) -> DataFrame:
         F.col("hit").isNotNull().alias("contaminated"))
 
 
+def encode_and_decode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    vocabulary = word_bpe.default_vocabulary()
+    encoded = word_bpe.encode_texts(read_table(spark, folder, "documents"), vocabulary)
+    return word_bpe.decode_ids(encoded, vocabulary).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Formats conversations and reads turns and trained text back from the examples."""
     schema = ("conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
