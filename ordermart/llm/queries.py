@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm import chat, decontamination, mixing, near_duplicates, quality_model
-from ordermart.llm import personal_data, quality_rules, repeats, sharding, token_counts, word_bpe
+from ordermart.llm import personal_data, quality_rules, repeats, sharding, token_alignment
+from ordermart.llm import token_counts, whitening, word_bpe
 from ordermart.llm.tables import read_table, stored
 
 #: Equal shards; the same records are also placed with one shard more.
@@ -107,6 +108,32 @@ def find_benchmark_text(spark: SparkSession, folder: str) -> DataFrame:
         F.col("hit").isNotNull().alias("contaminated"))
 
 
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, one row for each.
+
+    Entries are first rounded down to 64ths and written as whole numbers, so sums are exact.
+    """
+    valid = read_table(spark, folder, "embeddings").select(
+        "vec_id", whitening.finite_vector("embedding").alias("embedding")).dropna(subset="embedding")
+    numbers = valid.select("vec_id", F.transform(
+        "embedding", lambda c: F.floor(c * 64) + 1_000_000).alias("x"))
+    return whitening.whiten(numbers, key="vec_id", vector="x", components=16, weighted=False).select(
+        "vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
+
+
+def align_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common their links are."""
+    aligned = token_alignment.align_tokens(read_table(spark, folder, "documents"),
+                                           *token_alignment.default_files())
+    digest = F.when(F.col("groups") != "", F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    aligned = stored(aligned.withColumn("groups", digest), "token-alignment")
+    common = token_alignment.link_support(aligned)
+    return aligned.join(common, "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_best", "count_sum")],
+        F.col("groups").alias("groups_sha256"))
+
+
 def encode_and_decode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     vocabulary = word_bpe.default_vocabulary()
