@@ -7,11 +7,13 @@ and return the table as read back, so callers see exactly what was stored.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators import approx, baskets, customers, delivery_reports, facts, models, monthly
+from ordermart.operators import approx, baskets, customers, delivery_reports, facts, forecast, models
 from ordermart.operators import dimensions as dims
-from ordermart.operators import geometry, payments, quality, sales
+from ordermart.operators import geometry, monthly, payments, quality, reviews, sales, sellers
 from ordermart.plans import export, incremental, marts
 from ordermart.session import checkpoint_root, configure, new_work_folder
 from ordermart.sources.store import read_table, replace_table
@@ -208,6 +210,11 @@ def orders_for_seller_or_product_job(spark: SparkSession, source_dir: str) -> Da
     return sales.orders_for_slices(s["order_items"], marts.order_fact(s))
 
 
+def revenue_change_drivers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir, "order_items", "products", "category_names", "shop_orders")
+    return sales.revenue_change_drivers(_lines(s), s["shop_orders"])
+
+
 def order_value_histogram_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.order_value_histogram(_fact(spark, source_dir))
 
@@ -247,6 +254,53 @@ def seller_customer_distance_job(spark: SparkSession, source_dir: str) -> DataFr
         s["order_items"], s["shop_orders"], s["order_customers"], s["sellers"], s["geolocation"])
 
 
+def delivery_time_survival_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery times as they stood on 2018-09-01, near the end of the data."""
+    s = _src(spark, source_dir, "shop_orders", "order_customers")
+    return delivery_reports.delivery_time_survival(s["shop_orders"], s["order_customers"],
+                                                   as_of=dt.date(2018, 9, 1))
+
+
+def weekly_order_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per state for the 13 weeks from 2018-05-01, learned from the orders before."""
+    s = _src(spark, source_dir, "shop_orders", "order_customers")
+    return forecast.weekly_order_forecast(s["shop_orders"], s["order_customers"],
+                                          start=dt.date(2018, 5, 1), weeks=13)
+
+
+# --- sellers -------------------------------------------------------------------------------
+
+def seller_on_time_at_purchase_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir, "order_items", "shop_orders")
+    return sellers.seller_on_time_at_purchase(s["order_items"], s["shop_orders"])
+
+
+def seller_delivery_stage_breakdown_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir, "shop_orders", "order_items", "sellers")
+    lines = s["order_items"].select("order_id", "seller_id").join(s["sellers"], "seller_id", "left")
+    return sellers.seller_delivery_stage_breakdown(
+        facts.order_measures(facts.kept_orders(s["shop_orders"])), lines)
+
+
+def nearest_sellers_by_zip_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir, "order_customers", "sellers", "geolocation")
+    return sellers.nearest_sellers_by_zip(s["order_customers"], s["sellers"],
+                                          dims.dim_geolocation(s["geolocation"]))
+
+
+# --- reviews -------------------------------------------------------------------------------
+
+def review_complaint_terms_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reviews.review_complaint_terms(_src(spark, source_dir, "order_reviews")["order_reviews"])
+
+
+def category_review_scores_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir, "shop_orders", "order_items", "products", "category_names",
+             "order_reviews")
+    return reviews.category_review_scores(facts.kept_orders(s["shop_orders"]), _lines(s),
+                                          s["order_reviews"])
+
+
 # --- payments ------------------------------------------------------------------------------
 
 def payment_type_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -293,6 +347,20 @@ def customer_address_conflicts_job(spark: SparkSession, source_dir: str) -> Data
         _src(spark, source_dir, "order_customers")["order_customers"])
 
 
+def customer_address_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir, "shop_orders", "order_customers")
+    return customers.customer_address_history(s["shop_orders"], s["order_customers"])
+
+
+def unique_customers_by_span_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store each month's persons as a set, then count every span from the stored sets."""
+    s = _src(spark, source_dir, "shop_orders", "order_customers")
+    root = new_work_folder(spark, "person_sets")
+    replace_table(customers.monthly_person_sets(facts.kept_orders(s["shop_orders"]), s["order_customers"]),
+                  root, "monthly_person_sets")
+    return customers.unique_customers_by_span(read_table(spark, root, "monthly_person_sets"))
+
+
 # --- data quality --------------------------------------------------------------------------
 
 def source_quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:

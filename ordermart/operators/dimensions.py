@@ -63,40 +63,63 @@ def representative(*cols: str) -> F.Column:
     return F.min(F.struct(*key, *[F.col(c).alias(c) for c in cols]))
 
 
-def dim_customers(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per person (customer_unique_id) with address, orders, dates and value.
-
-    All orders count whatever their status.  Lines are summed to one value per order
-    before joining, so the person-level aggregation sees one row per order and
-    ``count(order_id)`` equals the distinct order count (order ids are unique).  The
-    measures are a hash aggregation over the joined rows; the representative address is a
-    separate aggregation over the customer rows alone (its struct minimum needs a sort-based
-    aggregate), and both results come out partitioned by person, so joining them adds no
-    exchange.
+def person_sums(customers: DataFrame, orders: DataFrame, items: DataFrame,
+                by: tuple[str, ...] = ()) -> DataFrame:
+    """Orders, first and last purchase date and line value per person, and per column of ``orders``
+    named in ``by``.
+
+    All orders count whatever their status.  Lines are summed to one value per order before
+    joining, so the aggregation sees one row per order.
     """
-    per_order = (orders.select("order_id", "customer_id",
+    per_order = (orders.select("order_id", "customer_id", *by,
                                F.to_date("order_purchase_timestamp").alias("purchase_date"))
                  .join(line_value_per_order(items), "order_id", "left"))
-    rows = customers.select("customer_id", "customer_unique_id").join(per_order, "customer_id", "left")
-    measures = rows.groupBy("customer_unique_id").agg(
-        F.count("order_id").alias("total_orders"),
+    rows = per_order.join(customers.select("customer_id", "customer_unique_id"), "customer_id")
+    return rows.groupBy("customer_unique_id", *by).agg(
+        F.count(F.lit(1)).alias("total_orders"),
         F.min("purchase_date").alias("first_order_date"),
         F.max("purchase_date").alias("last_order_date"),
         F.sum("line_value").alias("lifetime_value"),
     )
-    address = customers.groupBy("customer_unique_id").agg(
-        representative("customer_zip_code_prefix", "customer_city", "customer_state").alias("a"))
-    return measures.join(address, "customer_unique_id").select(
+
+
+def add_person_sums(sums: DataFrame) -> DataFrame:
+    """Sums of several parts of the orders, added up per person."""
+    return sums.groupBy("customer_unique_id").agg(
+        F.sum("total_orders").alias("total_orders"),
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
+        F.sum("lifetime_value").alias("lifetime_value"),
+    )
+
+
+def customers_with_sums(customers: DataFrame, sums: DataFrame) -> DataFrame:
+    """One row per person (customer_unique_id) with an address and the person's sums.
+
+    The representative address is an aggregation over the customer rows alone (its struct minimum
+    needs a sort-based aggregate).  Both sides come out partitioned by person, so joining them adds
+    no exchange.
+    """
+    address = (customers.where(F.col("customer_unique_id").isNotNull()).groupBy("customer_unique_id")
+               .agg(representative("customer_zip_code_prefix", "customer_city",
+                                   "customer_state").alias("a")))
+    orders = F.coalesce("total_orders", F.lit(0)).cast("long")
+    return address.join(sums, "customer_unique_id", "left").select(
         "customer_unique_id",
         F.col("a.customer_zip_code_prefix").alias("customer_zip_code_prefix"),
         F.col("a.customer_city").alias("customer_city"),
         F.col("a.customer_state").alias("customer_state"),
-        "total_orders", "first_order_date", "last_order_date",
+        orders.alias("total_orders"), "first_order_date", "last_order_date",
         to_double("lifetime_value").alias("lifetime_value"),
-        F.when(F.col("total_orders") > 1, 1).otherwise(0).cast("long").alias("is_repeat_customer"),
+        F.when(orders > 1, 1).otherwise(0).cast("long").alias("is_repeat_customer"),
     )
 
 
+def dim_customers(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per person with address, number of orders, first and last date and value."""
+    return customers_with_sums(customers, person_sums(customers, orders, items))
+
+
 def dim_products(products: DataFrame, category_names: DataFrame) -> DataFrame:
     """One row per product: category with fallbacks, original name, weight, sizes, volume."""
     sizes = ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")

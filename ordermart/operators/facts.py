@@ -101,9 +101,11 @@ def product_categories(products: DataFrame, category_names: DataFrame,
 
 
 def fact_order_items(items: DataFrame, products: DataFrame, category_names: DataFrame,
-                     sellers: DataFrame) -> DataFrame:
+                     sellers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Line fact: every order line with its value, category and seller location.
 
+    ``keep`` names further columns of ``items`` to pass through.
+
     Nothing is dropped: repeated lines repeat and lines of unknown or dropped orders stay.
     Lines of a product missing from ``products`` get the category 'unknown'.
     """
@@ -115,7 +117,7 @@ def fact_order_items(items: DataFrame, products: DataFrame, category_names: Data
                     "shipping_limit_date", "price", "freight_value",
                     (F.col("price") + F.col("freight_value")).alias("total_item_value"),
                     F.coalesce("product_category", F.lit("unknown")).alias("product_category"),
-                    "seller_state", "seller_city"))
+                    "seller_state", "seller_city", *keep))
 
 
 def orphan_items(items: DataFrame, orders: DataFrame) -> DataFrame:

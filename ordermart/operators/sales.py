@@ -232,3 +232,35 @@ def order_value_histogram(fact: DataFrame) -> DataFrame:
     everything = Window.partitionBy()
     return counts.select("band", "orders", to_double("gmv").alias("gmv"),
                          pct("orders", F.sum("orders").over(everything)).alias("share_pct"))
+
+
+def revenue_change_drivers(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each month's change in line revenue, split into volume, category mix and prices.
+
+    The three effects add up to the change.  Volume: more lines at last month's mean price.  Mix: lines
+    moving to dearer or cheaper categories.  Price: other mean prices within a category.  Lines are
+    summed per month and category first; a month whose previous calendar month has no lines is
+    left out.
+    """
+    month = month_start("order_purchase_timestamp")
+    sums = (lines.where(F.col("price").isNotNull())
+            .join(orders.where(F.col("order_purchase_timestamp").isNotNull())
+                  .select("order_id", month.alias("month_start")), "order_id")
+            .groupBy("month_start", "product_category")
+            .agg(F.count(F.lit(1)).alias("n"), to_double(money_sum("price")).alias("r")))
+    earlier = sums.select(F.add_months("month_start", 1).alias("month_start"), "product_category",
+                          F.col("n").alias("n0"), F.col("r").alias("r0"))
+    totals = lambda df, n, r: df.groupBy("month_start").agg(F.sum(n).alias(f"all_{n}"), F.sum(r).alias(f"all_{r}"))
+    both = (sums.join(earlier, ["month_start", "product_category"], "full")
+            .join(totals(sums, "n", "r"), "month_start").join(totals(earlier, "n0", "r0"), "month_start")
+            .na.fill(0, ["n", "n0", "r", "r0"]))
+    price = F.col("r") / F.when(F.col("n") > 0, F.col("n"))
+    price0 = F.coalesce(F.col("r0") / F.when(F.col("n0") > 0, F.col("n0")), price)
+    growth = F.col("all_n") / F.col("all_n0")
+    return both.groupBy("month_start", F.col("all_r").alias("revenue"), F.col("all_r0").alias("prev_revenue"),
+                        "all_n", "all_n0").agg(
+        F.sum((F.col("n") - F.col("n0") * growth) * price0).alias("mix_effect"),
+        F.sum(F.when(F.col("n") > 0, F.col("r") - F.col("n") * price0).otherwise(0.0)).alias("price_effect"),
+    ).select("month_start", "revenue", "prev_revenue",
+             ((F.col("all_n") - F.col("all_n0")) * F.col("prev_revenue") / F.col("all_n0")).alias("volume_effect"),
+             "mix_effect", "price_effect")

@@ -120,11 +120,14 @@ def test_partitioned_export_replaces_only_written_months(spark, src_dir):
     folder = tempfile.mkdtemp(prefix="export-")
     fact = jobs._fact(spark, src_dir)
     export.export_by_month(fact, folder)
-    before = export.rows_per_partition(spark, folder).toPandas().set_index("year_month")
-    assert before.rows.sum() == fact.count()
-    january = fact.where(F.date_format("order_purchase_timestamp", "yyyy-MM") == "2017-01").limit(3)
-    export.export_by_month(january, folder)
-    after = export.rows_per_partition(spark, folder).toPandas().set_index("year_month")
-    assert after.loc["2017-01", "rows"] == 3
-    unchanged = before.drop(index="2017-01").rows.sort_index()
-    assert after.drop(index="2017-01").rows.sort_index().equals(unchanged)
+    month = F.coalesce(F.date_format("order_purchase_timestamp", "yyyy-MM"), F.lit("unknown"))
+    want = fact.withColumn("year_month", month).toPandas()
+    exported = lambda: (spark.read.option("basePath", folder).parquet(folder)
+                        .withColumn("year_month", month).select(*want.columns).toPandas())
+    assert_same_rows(exported(), want)
+    counts = export.rows_per_partition(spark, folder).toPandas()
+    assert dict(zip(counts.year_month, counts["rows"])) == want.year_month.value_counts().to_dict()
+
+    january = want[want.year_month == "2017-01"].order_id.sort_values().head(3)
+    export.export_by_month(fact.where(F.col("order_id").isin(*january)), folder)
+    assert_same_rows(exported(), want[(want.year_month != "2017-01") | want.order_id.isin(january)])
