@@ -1,21 +1,19 @@
 """Outlier-robust zip points: the geometric median of each prefix's raw coordinates.
 
-Raw rows are first collapsed to distinct (prefix, lat, lng) points with a multiplicity, so
-repeated rows cost nothing extra and a hot prefix is reduced map-side.  Then Weiszfeld's
-iteration (in the Vardi-Zhang form, which still converges when the estimate lands on a
-data point) runs in one of two ways:
-
-* a prefix with at most ``local_limit`` distinct points -- a proven bound on what one
-  task holds -- is solved inside one task by a vectorized numpy loop (``applyInPandas``);
-* a larger prefix is solved by distributed steps: each step joins its points to the
-  current estimate and sums weighted coordinates with partial aggregation, so it is never
-  gathered in one place.  Prefixes stop once their estimate is proven close enough, and the
-  small estimate table is checkpointed every step to keep the lineage short.
+Raw rows are first collapsed to distinct (prefix, lat, lng) points with a multiplicity, so repeated
+rows cost nothing extra and a hot prefix is reduced map-side.  All prefixes are then solved together,
+large or small, in a few passes over these points.  A pass only adds up sums per prefix, with
+partial aggregation, and a small table of estimates moves on.
+
+The sum of distances is smooth except at the data points, and a median often lies at one or very near
+to it.  So an estimate is kept as an offset from a data point, its anchor.  The distance to the anchor
+enters each step exactly and that to all other points by slope and curvature; the minimum of both
+together is the next estimate.  It ends when the sum is proven close enough to the smallest one.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,6 +22,14 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.geo import haversine_km
 
+#: Share by which a result's sum of distances may exceed the smallest one.
+CLOSE_ENOUGH = 5e-10
+#: Steps are tried with the true curvature, with one that it can't exceed, and with mixtures: few points
+#: almost on a line bend so little that the first step goes too far and the last one hardly moves.
+CAUTION = (0.0, 0.003, 0.03, 0.2, 1.0)
+ROUNDING = 4 * np.finfo(float).eps
+ESTIMATE = "zip string, ax double, ay double, ox double, oy double, before double"
+
 
 def weighted_points(geo: DataFrame) -> DataFrame:
     """Distinct (prefix, x=lat, y=lng) points with multiplicity ``c``.
@@ -37,175 +43,126 @@ def weighted_points(geo: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("c")))
 
 
-def weiszfeld_step(points: DataFrame, estimate: DataFrame, rel_gap: float = 5e-10) -> DataFrame:
-    """One Weiszfeld (Vardi-Zhang) step for the prefixes in ``estimate`` (zip, mx, my).
+def sums_at(points: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Slope, curvature and sum of distances at each estimate: anchor (ax, ay) plus offset (ox, oy).
 
-    Adds the next estimate (nx, ny) and ``settled``: whether (mx, my) is proven to exceed the
-    smallest sum of distances by at most the share ``rel_gap``.
+    The anchor itself is left out of slope and curvature; ``weight`` is its multiplicity.  (nx, ny) is
+    the nearest other point, at distance ``near``.
     """
-    dx, dy = F.col("x") - F.col("mx"), F.col("y") - F.col("my")
-    d = F.sqrt(dx * dx + dy * dy)
-    w = F.when(d > 0, F.col("c") / d)
+    dx, dy = F.col("ax") - F.col("x") + F.col("ox"), F.col("ay") - F.col("y") + F.col("oy")
+    anchored = (F.col("x") == F.col("ax")) & (F.col("y") == F.col("ay"))
+    other = (points.join(estimates, "zip").withColumns({"dx": dx, "dy": dy, "anchored": anchored})
+             .withColumn("d", F.sqrt(F.col("dx") * F.col("dx") + F.col("dy") * F.col("dy")))
+             .withColumn("w", F.when(~F.col("anchored") & (F.col("d") > 0), F.col("c") / F.col("d")))
+             .withColumn("away", F.when(~F.col("anchored"), F.col("d"))))
     total = lambda value: F.coalesce(F.sum(value), F.lit(0.0))
-    sums = points.join(estimate, "zip").groupBy("zip", "mx", "my").agg(
-        total(w).alias("sw"), total(w * dx).alias("rx"), total(w * dy).alias("ry"),
-        total(F.when(d == 0, F.col("c").cast("double"))).alias("eta"),
-        total(F.col("c") * d).alias("objective"), F.max(d).alias("farthest"))
-    r = F.sqrt(F.col("rx") * F.col("rx") + F.col("ry") * F.col("ry"))
-    # Points at the estimate hold it back: it stays if they outweigh the pull of the others.
-    move = F.when(r > F.col("eta"), (1 - F.col("eta") / r) / F.col("sw")).otherwise(0.0)
-    excess = F.greatest(r - F.col("eta"), F.lit(0.0)) * F.col("farthest")
-    return sums.select("zip", "mx", "my", (F.col("mx") + move * F.col("rx")).alias("nx"),
-                       (F.col("my") + move * F.col("ry")).alias("ny"),
-                       (excess <= rel_gap * F.col("objective")).alias("settled"))
-
-
-def nearest_points(points: DataFrame, estimate: DataFrame) -> DataFrame:
-    """The data point (zip, mx, my) closest to each prefix's estimate."""
-    dx, dy = F.col("x") - F.col("mx"), F.col("y") - F.col("my")
-    return (points.join(estimate, "zip").groupBy("zip")
-            .agg(F.min(F.struct((dx * dx + dy * dy).alias("d"), "x", "y")).alias("p"))
-            .select("zip", F.col("p.x").alias("mx"), F.col("p.y").alias("my")))
-
-
-def distributed_median(points: DataFrame, start: DataFrame, test_every: int = 10) -> DataFrame:
-    """Per prefix, the point minimizing the summed plane distance to its points.
-
-    ``start`` holds (zip, mx, my) initial estimates.  Returns (zip, median_x, median_y).  Only
-    proven results are returned.  Since steps merely creep toward a median that is a data
-    point, every ``test_every`` steps the nearest data point is tested itself.
+    ux, uy, w = F.try_divide("dx", "d"), F.try_divide("dy", "d"), F.col("w")
+    return other.groupBy("zip", "ax", "ay", "ox", "oy", "before").agg(
+        total(F.when(F.col("anchored"), F.col("c").cast("double"))).alias("weight"),
+        total(w * F.col("dx")).alias("gx"), total(w * F.col("dy")).alias("gy"), total(w).alias("pull"),
+        total(w * uy * uy).alias("hxx"), total(-w * ux * uy).alias("hxy"), total(w * ux * ux).alias("hyy"),
+        total(F.col("c") * F.col("d")).alias("total"), F.max("d").alias("far"),
+        F.min("away").alias("near"), F.min_by("x", "away").alias("nx"), F.min_by("y", "away").alias("ny"))
+
+
+def step_from(offset: np.ndarray, slope: np.ndarray, curvature: np.ndarray,
+              weight: np.ndarray) -> np.ndarray:
+    """The offset s with the smallest slope.(s - offset) + curvature/2 (s - offset)^2 + weight |s|.
+
+    One row per prefix.  Along the axes of the curvature the length of s is the root of a falling
+    function, found by halving.
+    """
+    bend, axes = np.linalg.eigh(curvature)
+    bend = np.maximum(bend, 1e-9 * np.maximum(bend[:, 1:], 1e-300))
+    turned = lambda v: np.einsum("nij,ni->nj", axes, v)
+    b = bend * turned(offset) - turned(slope)
+    excess = np.maximum(np.linalg.norm(b, axis=1) - weight, 0)
+    low, high = excess / bend[:, 1], excess / bend[:, 0]
+    for _ in range(100):
+        middle = (low + high) / 2
+        with np.errstate(divide="ignore", invalid="ignore"):
+            longer = ((b / (bend * middle[:, None] + weight[:, None])) ** 2).sum(1) > 1
+        low, high = np.where(longer, middle, low), np.where(longer, high, middle)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        s = np.where(high[:, None] > 0, b / (bend + (weight / high)[:, None]), 0.0)
+    return np.einsum("nij,nj->ni", axes, s)
+
+
+def best_estimates(sums: DataFrame) -> DataFrame:
+    """One row of ``sums_at`` per prefix: a finished estimate if there is one, else the smallest sum.
+
+    ``done`` says that its sum of distances is proven close enough to the smallest one, or no longer
+    falls.  ``rival`` says that another point than the anchor is nearest.
     """
-    active = start.checkpoint()
-    done = active.limit(0)
-    for step in count(1):
-        moved = weiszfeld_step(points, active).checkpoint()
-        done = done.unionByName(moved.where("settled").select("zip", "mx", "my"))
-        active = moved.where("not settled").select("zip", F.col("nx").alias("mx"), F.col("ny").alias("my"))
-        if active.isEmpty():
-            return done.select("zip", F.col("mx").alias("median_x"), F.col("my").alias("median_y"))
-        if step % test_every == 0:
-            at_point = (weiszfeld_step(points, nearest_points(points, active)).where("settled")
-                        .select("zip", "mx", "my").checkpoint())
-            done = done.unionByName(at_point).checkpoint()
-            active = active.join(at_point, "zip", "left_anti")
-
-
-def _point_is_median(points: np.ndarray, weights: np.ndarray, j: int) -> bool:
-    """Data point j is a geometric median iff the pull of all others is at most its weight."""
-    diff = points - points[j]
-    d = np.sqrt((diff * diff).sum(1))
-    others = d > 0
-    pull = (diff[others] * (weights[others] / d[others])[:, None]).sum(0)
-    return bool(np.linalg.norm(pull) <= weights[~others].sum())
-
-
-def weiszfeld(points: np.ndarray, weights: np.ndarray, rel_gap: float = 1e-11,
-              check_every: int = 25) -> np.ndarray:
-    """Geometric median of weighted points (Vardi-Zhang form of Weiszfeld's iteration).
-
-    Each step takes the better of the Weiszfeld point and a damped Newton point (Newton
-    converges quadratically where the objective is smooth, e.g. when the median lies very
-    near a data point).  It stops on a proven bound -- the objective exceeds the minimum by
-    at most the smallest subgradient norm times the distance to the farthest point, since
-    the median lies in their convex hull -- or when no step improves the objective beyond
-    floating-point rounding.  When the median sits on a data point the iteration only
-    creeps toward it, so every ``check_every`` steps the nearest data point is tested for
-    optimality directly.
+    size = lambda x, y: F.sqrt(x * x + y * y)
+    length = size(F.col("ox"), F.col("oy"))
+    # At the anchor its weight holds the estimate back; elsewhere it pulls like any other point.
+    pulled = [F.col(g) + F.try_divide(F.col("weight") * F.col(o), length)
+              for g, o in (("gx", "ox"), ("gy", "oy"))]
+    drift = (F.when(length > 0, size(*pulled))
+             .otherwise(F.greatest(size(F.col("gx"), F.col("gy")) - F.col("weight"), F.lit(0.0))))
+    # The median lies among the points, so the sum can't fall by more than drift times distance.
+    open_ = drift * F.col("far") > CLOSE_ENOUGH * F.col("total")
+    first = [open_.alias("open"), F.col("total"), length.alias("length")]
+    rest = [F.col(c) for c in sums.columns if c not in ("zip", "total")]
+    best = sums.groupBy("zip").agg(F.min(F.struct(*first, *rest)).alias("b")).select("zip", "b.*")
+    rival = F.coalesce(F.col("near") < F.col("length"), F.lit(False))
+    stuck = ~rival & (F.col("total") >= F.col("before") * (1 - ROUNDING))
+    return best.withColumns({"rival": rival, "done": ~F.col("open") | stuck})
+
+
+def next_estimates(best: pd.DataFrame) -> pd.DataFrame:
+    """Where to look next: the nearest point, and where slope and curvature lead.
+
+    If the anchor isn't the nearest point, the same estimate is looked at again from that one.
     """
-    m = (points * weights[:, None]).sum(0) / weights.sum()
-    if len(points) == 1:
-        return points[0].copy()
-    for step in count():
-        diff = points - m
-        d = np.sqrt((diff * diff).sum(1))
-        away = d > 0
-        w = weights[away] / d[away]
-        if w.size == 0:
-            return m
-        pull = (diff[away] * w[:, None]).sum(0)
-        r = float(np.linalg.norm(pull))
-        eta = float(weights[~away].sum())
-        objective = float((weights * d).sum())
-        if max(0.0, r - eta) * float(d.max()) <= rel_gap * objective:
-            return m
-        if step % check_every == check_every - 1:
-            j = int(np.argmin(d))
-            if _point_is_median(points, weights, j):
-                return points[j].copy()
-        target = (points[away] * w[:, None]).sum(0) / w.sum()
-        keep = min(1.0, eta / r) if eta > 0 else 0.0
-        candidate = (1 - keep) * target + keep * m
-        best = _objective(points, weights, candidate)
-        if eta == 0:
-            newton = _newton_point(points, weights, m, diff[away], d[away], w, pull, objective)
-            if newton is not None:
-                value = _objective(points, weights, newton)
-                if value < best:
-                    candidate, best = newton, value
-        if best >= objective * (1 - 4 * np.finfo(float).eps):
-            # Both steps are descent steps; neither improves beyond rounding: converged.
-            return candidate if best < objective else m
-        m = candidate
-
-
-def _objective(points: np.ndarray, weights: np.ndarray, m: np.ndarray) -> float:
-    diff = points - m
-    return float((weights * np.sqrt((diff * diff).sum(1))).sum())
-
-
-def _newton_point(points, weights, m, diff, d, w, pull, objective):
-    """A damped Newton step on the (smooth, away from data points) objective, or None."""
-    u = diff / d[:, None]
-    hess = np.eye(2) * w.sum() - (u[:, :, None] * u[:, None, :] * w[:, None, None]).sum(0)
-    try:
-        step = np.linalg.solve(hess, pull)  # the gradient is -pull
-    except np.linalg.LinAlgError:
-        return None
-    t = 1.0
-    for _ in range(40):
-        cand = m + t * step
-        if _objective(points, weights, cand) < objective:
-            return cand
-        t /= 2
-    return None
-
-
-def _local_medians(pdf: pd.DataFrame) -> pd.DataFrame:
-    pts = pdf[["x", "y"]].to_numpy(dtype=float)
-    med = weiszfeld(pts, pdf["c"].to_numpy(dtype=float))
-    return pd.DataFrame({"zip": [pdf["zip"].iloc[0]], "median_x": [med[0]], "median_y": [med[1]]})
-
-
-def geometric_median(points: DataFrame, start: DataFrame,
-                     local_limit: int = 200_000) -> DataFrame:
-    """Per prefix (zip, median_x, median_y) of the weighted points (zip, x, y, c)."""
-    sizes = points.groupBy("zip").agg(F.count(F.lit(1)).alias("_n"))
-    small = sizes.where(F.col("_n") <= local_limit).select("zip")
-    large = sizes.where(F.col("_n") > local_limit).select("zip")
-    # An explicit partition count keeps adaptive execution from merging the (small, but
-    # CPU-heavy) groups into a single task.
-    parts = points.sparkSession.sparkContext.defaultParallelism
-    local = (points.join(small, "zip", "left_semi").repartition(parts, "zip")
-             .groupBy("zip").applyInPandas(_local_medians,
-                                           "zip string, median_x double, median_y double"))
-    big_points = points.join(large, "zip", "left_semi")
-    if big_points.isEmpty():
-        return local
-    far = distributed_median(big_points, start.join(large, "zip", "left_semi"))
-    return local.unionByName(far)
-
-
-def zip_geometric_median(geo: DataFrame, local_limit: int = 200_000) -> DataFrame:
+    at = lambda rows, ax, ay, ox, oy, before: pd.DataFrame(
+        {"zip": rows.zip, "ax": ax, "ay": ay, "ox": ox, "oy": oy, "before": before})
+    again, moved = best[best.rival], best[~best.rival]
+    new = [at(best, best.nx, best.ny, 0.0, 0.0, best.total),
+           at(again, again.nx, again.ny, again.ax - again.nx + again.ox,
+              again.ay - again.ny + again.oy, np.inf)]
+    offset, slope = moved[["ox", "oy"]].to_numpy(), moved[["gx", "gy"]].to_numpy()
+    bend = moved[["hxx", "hxy", "hxy", "hyy"]].to_numpy().reshape(-1, 2, 2)
+    safe = moved.pull.to_numpy()[:, None, None] * np.eye(2)  # the true sum never bends more
+    for caution in CAUTION:
+        s = step_from(offset, slope, (1 - caution) * bend + caution * safe, moved.weight.to_numpy())
+        new.append(at(moved, moved.ax, moved.ay, s[:, 0], s[:, 1], moved.total))
+    return pd.concat(new).dropna()
+
+
+def geometric_median(points: DataFrame, start: DataFrame) -> tuple[DataFrame, int]:
+    """Per prefix (zip, median_x, median_y) of the weighted points (zip, x, y, c), and the passes taken.
+
+    ``start`` holds first estimates (zip, mx, my).
+    """
+    zero, endless = F.lit(0.0), F.lit(float("inf"))
+    estimates = start.select("zip", F.col("mx").alias("ax"), F.col("my").alias("ay"),
+                             zero.alias("ox"), zero.alias("oy"), endless.alias("before"))
+
+    def advance(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return map(next_estimates, frames)
+
+    finished, passes = None, 0
+    while finished is None or not best.where("not done").isEmpty():
+        best = best_estimates(sums_at(points, estimates)).checkpoint()
+        ready = best.where("done").select("zip", (F.col("ax") + F.col("ox")).alias("median_x"),
+                                          (F.col("ay") + F.col("oy")).alias("median_y"))
+        finished = ready if finished is None else finished.unionByName(ready)
+        estimates, passes = best.where("not done").mapInPandas(advance, ESTIMATE), passes + 1
+    return finished, passes
+
+
+def zip_geometric_median(geo: DataFrame) -> DataFrame:
     """Per zip prefix: row count, plain mean point, geometric median and their distance."""
-    points = weighted_points(geo).checkpoint(eager=True)
+    points = weighted_points(geo).checkpoint()
     means = points.groupBy("zip").agg(
         F.sum("c").alias("rows"),
         (F.sum(F.col("x") * F.col("c")) / F.sum("c")).alias("mean_lat"),
         (F.sum(F.col("y") * F.col("c")) / F.sum("c")).alias("mean_lng"))
     start = means.select("zip", F.col("mean_lat").alias("mx"), F.col("mean_lng").alias("my"))
-    median = geometric_median(points, start, local_limit)
-    out = means.join(median, "zip")
-    return out.select(
+    median, _ = geometric_median(points, start)
+    return means.join(median, "zip").select(
         F.col("zip").alias("zip_code_prefix"), F.col("rows").cast("long"), "mean_lat", "mean_lng",
         F.col("median_x").alias("median_lat"), F.col("median_y").alias("median_lng"),
         haversine_km("mean_lat", "mean_lng", "median_x", "median_y").alias("shift_km"))
