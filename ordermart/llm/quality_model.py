@@ -34,6 +34,8 @@ class Training:
     epochs: int = 8
     rate: float = 0.05
     seed: int = 7
+    #: One of so many sampled documents is set aside, to fit the scale and shift of the score.
+    aside: int = 5
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,8 @@ def features(data: np.ndarray, offsets: np.ndarray, hasher: tb.SpanHasher, bucke
     starts, ends = tb.word_spans(data, offsets)
     mask = np.uint64(buckets - 1)
     words = hasher(data, starts, ends)
-    again = starts[1:][words[1:] == words[:-1]]
+    document = np.searchsorted(offsets, starts, "right")
+    again = starts[1:][(words[1:] == words[:-1]) & (document[1:] == document[:-1])]
     found = [(starts, (words & mask).astype(np.int64)), (again, np.full(len(again), AGAIN))]
     blank = tb.SPACE[data]
     wide = np.where(blank, 32, data).astype(np.uint64)
@@ -114,15 +117,67 @@ def train(texts: list[str], labels: np.ndarray, how: Training = Training()) -> M
                  float(bias[1] - bias[0]))
 
 
+def log_odds(model: Model, data: np.ndarray, offsets: np.ndarray, hasher: tb.SpanHasher) -> np.ndarray:
+    """The log odds of label 1 for each document of a block."""
+    total, count = np.zeros(len(offsets) - 1), np.zeros(len(offsets) - 1)
+    for at, bucket in features(data, offsets, hasher, len(model.scores)):
+        sums = np.concatenate([[0.0], np.cumsum(model.scores[bucket], dtype=np.float64)])
+        cuts = np.searchsorted(at, offsets)
+        total += np.diff(sums[cuts])
+        count += np.diff(cuts)
+    return total / np.maximum(count, 1) + model.bias
+
+
+def calibrate(model: Model, texts: list[str], labels: np.ndarray) -> Model:
+    """The model with its log odds stretched and shifted to fit texts that it hasn't learned from.
+
+    Both labels weigh alike, however rare one of them is: a score of 0.5 is as typical of one as of
+    the other.
+    A logistic regression on one number; its targets stay a little short of 0 and 1, so that it
+    ends even if the labels are told apart without an error.  Without both labels nothing changes.
+    """
+    good = labels == 1
+    if not len(labels) or good.all() or not good.any():
+        return model
+    hasher = tb.SpanHasher()
+    odds = np.array([log_odds(model, np.frombuffer(t.encode(), np.uint8), np.array([0, len(t.encode())]),
+                              hasher)[0] for t in texts])
+    centre, spread = odds.mean(), odds.std() or 1.0
+    x = np.column_stack([(odds - centre) / spread, np.ones(len(odds))])
+    target = np.where(good, (good.sum() + 1) / (good.sum() + 2), 1 / ((~good).sum() + 2))
+    share = np.where(good, 0.5 / good.mean(), 0.5 / (~good).mean())
+    loss = lambda w: (share * (np.logaddexp(0, x @ w) - target * (x @ w))).sum() + 1e-3 * w @ w
+    weights = np.zeros(2)
+    for _ in range(100):
+        chance = 1 / (1 + np.exp(-x @ weights))
+        slope = x.T @ (share * (chance - target)) + 2e-3 * weights
+        bend = (x * (share * chance * (1 - chance))[:, None]).T @ x + 2e-3 * np.eye(2)
+        step = np.linalg.solve(bend, slope)
+        while loss(weights - step) > loss(weights) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        weights = weights - step
+        if np.abs(step).max() < 1e-9:
+            break
+    scale, shift = weights[0] / spread, weights[1] - weights[0] * centre / spread
+    if scale <= 0:  # the score tells nothing about the labels set aside
+        return model
+    return Model((model.scores * scale).astype(np.float32), float(model.bias * scale + shift))
+
+
 def fit(documents: DataFrame, labels: DataFrame, how: Training = Training()) -> Model:
     """``doc_id, text`` and ``doc_id, label`` -> a model.  Rows without a 0/1 label are ignored."""
     usable = labels.where("label in (0, 1) and doc_id is not null").select("doc_id", "label")
     # The ids are picked first, so that only the texts of the sample ever move.
     sample = stored(usable.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(how.documents),
                     "labelled-sample")
+    # One text per id and label, so that no more than the sample reaches the driver.
     rows = (documents.select("doc_id", "text").where(F.octet_length("text") <= how.document_bytes)
-            .join(sample, "doc_id").toPandas().sort_values(["doc_id", "text"]))
-    return train(rows["text"].tolist(), rows["label"].to_numpy(np.int64), how)
+            .join(sample, "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+            .toPandas().sort_values(["doc_id", "label"]))
+    texts, values = rows["text"].to_numpy(object), rows["label"].to_numpy(np.int64)
+    aside = np.arange(len(rows)) % how.aside == 0
+    model = train(texts[~aside].tolist(), values[~aside], how)
+    return calibrate(model, texts[aside].tolist(), values[aside])
 
 
 def score_documents(documents: DataFrame, model: Model, text: str = "text",
@@ -137,17 +192,11 @@ def score_documents(documents: DataFrame, model: Model, text: str = "text",
     shared = documents.sparkSession.sparkContext.broadcast((model.scores, model.bias))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (scores, bias), hasher = shared.value, tb.SpanHasher()
+        model, hasher = Model(*shared.value), tb.SpanHasher()
         for batch in batches:
             for first, end, data, offsets in tb.text_blocks(
                     batch.column(batch.schema.get_field_index(text)), 1 << 19):
-                total, count = np.zeros(end - first), np.zeros(end - first)
-                for at, bucket in features(data, offsets, hasher, len(scores)):
-                    sums = np.concatenate([[0.0], np.cumsum(scores[bucket], dtype=np.float64)])
-                    cuts = np.searchsorted(at, offsets)
-                    total += np.diff(sums[cuts])
-                    count += np.diff(cuts)
-                odds = total / np.maximum(count, 1) + bias
+                odds = log_odds(model, data, offsets, hasher)
                 rows = batch.slice(first, end - first)
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(1 / (1 + np.exp(-odds)))],
                                                  [*batch.schema.names, column])
