@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import approx, baskets, customers, delivery_reports, facts, forecast, models
 from ordermart.operators import dimensions as dims
+from ordermart.operators import documents
 from ordermart.operators import geometry, monthly, payments, quality, reviews, sales, sellers
 from ordermart.plans import export, incremental, marts
 from ordermart.session import checkpoint_root, configure, new_work_folder
@@ -411,6 +412,17 @@ def partitioned_fact_export_job(spark: SparkSession, source_dir: str) -> DataFra
     return export.rows_per_partition(spark, folder)
 
 
+def order_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every order as one JSON document to a fresh folder; return the documents."""
+    s = _src(spark, source_dir, *ORDER_FEEDS, "products", "category_names", "sellers")
+    root = new_work_folder(spark, "order_documents")
+    replace_table(documents.order_documents(s["shop_orders"], s["order_customers"], marts.line_fact(s),
+                                            s["order_payments"], s["order_reviews"]), root, "documents")
+    stored = read_table(spark, root, "documents")
+    stored.write.option("ignoreNullFields", False).json(f"{root}/json")
+    return stored
+
+
 # --- streams -------------------------------------------------------------------------------
 # Each job streams the feeds of ``source_dir`` to completion (availableNow) into a fresh
 # folder and returns what the sink holds afterwards.
@@ -464,6 +476,15 @@ def stream_fact_orders_upsert_job(spark: SparkSession, source_dir: str) -> DataF
     return incremental.current_fact(spark, f"{folder}/store").select(*UPSERT_COLUMNS)
 
 
+def stream_unreviewed_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that by 2018-09-01 had gone 30 days without a review."""
+    configure(spark)
+    folder = new_work_folder(spark, "stream_reminders")
+    streams.start_review_reminders(spark, source_dir, f"{folder}/checkpoint",
+                                   f"{folder}/sink").awaitTermination()
+    return streams.unreviewed_orders(spark, f"{folder}/sink", dt.datetime(2018, 9, 1))
+
+
 # --- learned models ------------------------------------------------------------------------
 
 MODEL_FEEDS = ORDER_FEEDS + ("products", "sellers", "geolocation")
