@@ -2,9 +2,9 @@
 
 The patterns find e-mail addresses, IP addresses, card and phone numbers exactly as defined.  The
 random field then reads what they leave.  It scores whole candidate spans, by features such as
-their shape, their digits and the word before them, and dynamic programming picks boundaries and
-kinds together, so that the best reading of a passage wins.  It also finds secrets, which have no
-pattern.  Spans have a bounded number of words; words without a digit or ``@`` are in no span,
+their shape, their digits and the word before them, and pairs of neighbouring kinds.  Dynamic
+programming picks boundaries and kinds together, so that the best reading of a passage wins.  It also
+finds secrets (keys, tokens, account numbers), which have no pattern.  Spans have a bounded number of words; words without a digit or ``@`` are in no span,
 so only runs of other words are read, which changes no result.
 
 The field is trained when a job starts, by maximum likelihood on passages made up by a seeded
@@ -78,25 +78,37 @@ def sort_spans(spans: list[Span]) -> list[Span]:
 def _features(span: str, before: str, words: int) -> list[str]:
     """What a whole candidate span looks like."""
     digits = sum(c.isdigit() for c in span)
-    letters = sum(c.isalpha() for c in span)
+    letters = [c for c in span if c.isalpha()]
     others = "".join(sorted({c for c in span if not c.isalnum() and c != " "}))[:6]
-    mixed = digits >= 4 and letters >= 4 and not others and words == 1
-    return ["bias", f"words={words}", f"digits={min(digits, 20)}", f"letters={min(letters, 4)}",
-            f"signs={others}", f"mixed={mixed and min(len(span) // 8, 4)}",
+    groups = [len(g) for g in re.findall(r"[^\W_]+", span)]
+    case = ("a" if any(c.islower() for c in letters) else "") + ("A" if any(c.isupper() for c in letters) else "")
+    long = len(groups) == 1 and digits >= 4 and len(letters) >= 4
+    return ["bias", f"words={words}", f"digits={min(digits, 20)}", f"letters={min(len(letters), 4)}{case}",
+            f"signs={others}", f"long={long and min(len(span) // 8, 4)}{case}",
             f"before={before.lower().strip(_EDGES)[:12] if before else ''}",
-            f"parts={span.count('.')}"]
+            f"groups={'-'.join(map(str, groups[:8])) if len(groups) > 1 else ''}"]
+
+
+def _possible(kind: str, span: str) -> bool:
+    """A card number always passes its check digit."""
+    return kind != "card" or passes_luhn("".join(c for c in span if c in "0123456789"))
+
+
+Segment = tuple[int, int, str, Span | None, list[str]]  # first and end word, kind, span, features
 
 
 class SpanField:
-    """A semi-Markov conditional random field over runs of words."""
+    """A semi-Markov conditional random field over runs of words.
+
+    A run is cut into segments: spans of some kind, and single words outside of any, of kind ``""``.
+    """
 
     def __init__(self) -> None:
         self.weights: dict[tuple[str, str], float] = defaultdict(float)
 
-    def candidates(self, text: str, words: list[tuple[int, int]], before: str,
-                   ) -> list[tuple[int, int, int, int, list[str]]]:
-        """(first word, end word, start, end, features) of every possible span of a run."""
-        out = []
+    def segments(self, text: str, words: list[tuple[int, int]], before: str) -> list[list[Segment]]:
+        """Every possible segment, by the word that it ends with."""
+        out: list[list[Segment]] = [[(i, i + 1, "", None, [])] for i in range(len(words))]
         for i, (start, _) in enumerate(words):
             for j in range(i + 1, min(i + SPAN_WORDS, len(words)) + 1):
                 raw = text[start:words[j - 1][1]]
@@ -104,66 +116,114 @@ class SpanField:
                 high = start + len(raw.rstrip(_EDGES))
                 if low < high:
                     last = before if i == 0 else text[slice(*words[i - 1])]
-                    out.append((i, j, low, high, _features(text[low:high], last, j - i)))
+                    features = _features(text[low:high], last, j - i)
+                    out[j - 1] += [(i, j, kind, (low, high, kind), features) for kind in KINDS
+                                   if _possible(kind, text[low:high])]
         return out
 
     def _score(self, kind: str, features: list[str]) -> float:
         return sum(self.weights.get((kind, f), 0.0) for f in features)
 
+    def _after(self, kind: str, last: str) -> float:
+        return self.weights.get((kind, f"after={last}"), 0.0)
+
     def best(self, text: str, words: list[tuple[int, int]], before: str) -> list[Span]:
         """The most likely reading: spans and kinds chosen together."""
-        into = defaultdict(list)
-        for i, j, low, high, features in self.candidates(text, words, before):
-            score, kind = max((self._score(k, features), k) for k in KINDS)
-            into[j].append((score, i, (low, high, kind)))
-        best: list[tuple[float, int, Span | None]] = [(0.0, 0, None)]
-        for j in range(1, len(words) + 1):
-            options = [(best[j - 1][0], j - 1, None)]
-            options += [(best[i][0] + score, i, span) for score, i, span in into[j]]
-            best.append(max(options, key=lambda o: o[0]))
+        # Per end word and kind of the last segment: score, last segment, kind before it.
+        best: list[dict[str, tuple]] = [{"": (0.0, None, "")}]
+        for ending in self.segments(text, words, before):
+            options: dict[str, tuple] = {}
+            for segment in ending:
+                i, _, kind, _, features = segment
+                ahead, last = max((score + self._after(kind, last), last)
+                                  for last, (score, *_) in best[i].items())
+                score = ahead + self._score(kind, features)
+                if kind not in options or score > options[kind][0]:
+                    options[kind] = (score, segment, last)
+            best.append(options)
         found, j = [], len(words)
+        kind = max(best[j], key=lambda k: best[j][k][0])
         while j:
-            found += [best[j][2]] if best[j][2] else []
-            j = best[j][1]
+            _, (i, _, _, span, _), last = best[j][kind]
+            found += [span] if span else []
+            j, kind = i, last
         return found[::-1]
 
     def learn(self, examples: list[tuple[str, str, list[Span]]], epochs: int = 12,
               rate: float = 0.3) -> SpanField:
         """Raise the likelihood of the right readings of (word before, run, spans)."""
+        kinds = ("", *KINDS)
         for _ in range(epochs):
             for before, text, truth in examples:
                 words = [m.span() for m in re.finditer(r"\S+", text)]
-                spans, n = self.candidates(text, words, before), len(words)
-                scored = [(i, j, k, f, math.exp(self._score(k, f)), (low, high, k) in truth)
-                          for i, j, low, high, f in spans for k in KINDS]
-                ahead, back = [1.0] + [0.0] * n, [0.0] * n + [1.0]
-                for j in range(1, n + 1):
-                    ahead[j] = ahead[j - 1] + sum(ahead[i] * e for i, q, _, _, e, _ in scored if q == j)
-                for i in range(n - 1, -1, -1):
-                    back[i] = back[i + 1] + sum(back[q] * e for p, q, _, _, e, _ in scored if p == i)
-                for i, j, kind, features, e, right in scored:
-                    step = rate * (right - ahead[i] * e * back[j] / ahead[n])
+                scored = [(*s, math.exp(self._score(s[2], s[4])))
+                          for ending in self.segments(text, words, before) for s in ending]
+                follow = {(a, b): math.exp(self._after(b, a)) for a in kinds for b in kinds}
+                n = len(words)
+                ahead = [dict.fromkeys(kinds, 0.0) for _ in range(n + 1)]
+                back = [dict.fromkeys(kinds, 0.0) for _ in range(n)] + [dict.fromkeys(kinds, 1.0)]
+                ahead[0][""] = 1.0
+                for i, j, kind, _, _, e in scored:  # by end word
+                    ahead[j][kind] += e * sum(ahead[i][a] * follow[a, kind] for a in kinds)
+                for i, j, kind, _, _, e in sorted(scored, key=lambda s: -s[0]):
+                    for a in kinds:
+                        back[i][a] += follow[a, kind] * e * back[j][kind]
+                whole, steps = back[0][""], defaultdict(float)
+                for i, j, kind, _, features, e in scored:
+                    for a in kinds:
+                        chance = ahead[i][a] * follow[a, kind] * e * back[j][kind] / whole
+                        for f in (*features, f"after={a}"):
+                            steps[kind, f] -= chance
+                at, last = 0, ""
+                while at < n:  # the segments of the right reading
+                    starting = [s for s in scored if s[0] == at]
+                    _, j, kind, _, features, _ = next((s for s in starting if s[3] in truth),
+                                                      next(s for s in starting if not s[2]))
+                    for f in (*features, f"after={last}"):
+                        steps[kind, f] += 1
+                    at, last = j, kind
+                for name, step in steps.items():
                     if abs(step) > 1e-4:
-                        for f in features:
-                            self.weights[kind, f] += step
+                        self.weights[name] += rate * step
         return self
 
 
-def made_up_runs(count: int = 250, seed: int = 11) -> list[tuple[str, str, list[Span]]]:
+def _card_number(number: str) -> str:
+    """``number`` with its last digit replaced by the right check digit."""
+    return next(n for d in "0123456789" if passes_luhn(n := number[:-1] + d))
+
+
+def made_up_runs(count: int = 400, seed: int = 11) -> list[tuple[str, str, list[Span]]]:
     """Invented passages with their right reading, to train on.  No real person's data."""
     rng = random.Random(seed)
     number = lambda n: "".join(rng.choices("0123456789", k=n))
     word = lambda n: "".join(rng.choices("abcdefghijklmnoprstuvw", k=n))
+    some = lambda letters, n: "".join(rng.choices(letters, k=n))
+    hexadecimal, capital = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    fours = lambda digits: " ".join(digits[i:i + 4] for i in range(0, 16, 4))
+
+    def wrong_card() -> str:
+        digits = number(16)
+        return number(15) if passes_luhn(digits) else rng.choice([digits, fours(digits)])
+
     makers = {
         "email": lambda: f"{word(5)}{number(2)}@{word(6)}.{rng.choice(['com', 'org', 'co.uk'])}",
         "ip": lambda: ".".join(str(rng.randrange(256)) for _ in range(4)),
         "phone": lambda: rng.choice([f"+{number(1)} ({number(3)}) {number(3)}-{number(4)}",
-                                     f"({number(3)}) {number(3)}-{number(4)}"]),
-        "card": lambda: rng.choice([" ".join(number(4) for _ in range(4)), number(16)]),
-        "secret": lambda: "".join(rng.choices("0123456789abcdef", k=rng.choice([32, 40, 64]))),
+                                     f"({number(3)}) {number(3)}-{number(4)}",
+                                     f"{number(3)}-{number(3)}-{number(4)}",
+                                     f"{number(3)}.{number(3)}.{number(4)}"]),
+        "card": lambda: rng.choice([fours, str])(_card_number(number(16))),
+        "secret": lambda: rng.choice([
+            some(hexadecimal, rng.choice([32, 40, 64])),
+            "-".join(some(hexadecimal, n) for n in (8, 4, 4, 4, 12)),  # like a UUID
+            some(capital, 4) + some(capital + "0123456789", 16),  # like a cloud access key
+            some(capital, 2) + number(2) + number(rng.choice([14, 16, 18])),  # like an IBAN
+            some(capital + capital.lower() + "0123456789", rng.choice([24, 36, 40]))]),
         "": lambda: rng.choice([f"{number(1)}.{number(1)}", number(rng.randint(1, 5)),
                                 f"20{number(2)}-0{number(1)}-1{number(1)}", f"{word(4)}{number(1)}",
-                                f"{number(1)}.", f"{number(2)}%", f"{number(2)},{number(3)}"]),
+                                f"{number(1)}.", f"{number(2)}%", f"{number(2)},{number(3)}", wrong_card(),
+                                f"{number(4)}-{number(4)}", f"{some(capital, 2)}{number(4)}"]),
     }
     runs = []
     for _ in range(count):
