@@ -28,8 +28,9 @@ def _src(spark: SparkSession, source_dir: str, *names: str) -> dict[str, DataFra
     return read_sources(spark, source_dir, names or None)
 
 
-ORDER_FEEDS = ("shop_orders", "order_customers", "order_reviews", "order_payments",
-               "order_items")
+# Reports on orders alone leave out the persons, which saves a join of two large tables.
+PERSONLESS_FEEDS = ("shop_orders", "order_reviews", "order_payments", "order_items")
+ORDER_FEEDS = ("order_customers", *PERSONLESS_FEEDS)
 LINE_FEEDS = ("order_items", "products", "category_names", "sellers")
 
 
@@ -37,6 +38,10 @@ def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.order_fact(_src(spark, source_dir, *ORDER_FEEDS))
 
 
+def _personless_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.order_fact(_src(spark, source_dir, *PERSONLESS_FEEDS))
+
+
 def _monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return monthly.agg_order_monthly(_fact(spark, source_dir))
 
@@ -122,11 +127,11 @@ def cumulative_gmv_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def delay_bucket_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return monthly.delay_bucket_monthly(_fact(spark, source_dir))
+    return monthly.delay_bucket_monthly(_personless_fact(spark, source_dir))
 
 
 def review_weighted_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = _src(spark, source_dir, *ORDER_FEEDS)
+    s = _src(spark, source_dir, *PERSONLESS_FEEDS)
     return monthly.review_weighted_monthly(marts.order_fact(s), s["order_reviews"])
 
 
@@ -135,15 +140,15 @@ def order_funnel_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weekday_hour_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return monthly.weekday_hour_orders(_fact(spark, source_dir))
+    return monthly.weekday_hour_orders(_personless_fact(spark, source_dir))
 
 
 def gmv_rollup_year_quarter_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return monthly.gmv_rollup_year_quarter_month(_fact(spark, source_dir))
+    return monthly.gmv_rollup_year_quarter_month(_personless_fact(spark, source_dir))
 
 
 def daily_gmv_anomalies_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return monthly.daily_gmv_anomalies(_fact(spark, source_dir))
+    return monthly.daily_gmv_anomalies(_personless_fact(spark, source_dir))
 
 
 # --- pipelines ---------------------------------------------------------------------------
@@ -181,7 +186,7 @@ def category_monthly_sales_job(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def seller_monthly_performance_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = _src(spark, source_dir, *ORDER_FEEDS)
+    s = _src(spark, source_dir, *PERSONLESS_FEEDS)
     return sales.seller_monthly_performance(s["order_items"], marts.order_fact(s))
 
 
@@ -202,12 +207,12 @@ def freight_share_by_category_job(spark: SparkSession, source_dir: str) -> DataF
 
 
 def orders_for_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = _src(spark, source_dir, *ORDER_FEEDS, "products", "category_names")
+    s = _src(spark, source_dir, *PERSONLESS_FEEDS, "products", "category_names")
     return sales.orders_for_category(_lines(s), marts.order_fact(s))
 
 
 def orders_for_seller_or_product_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = _src(spark, source_dir, *ORDER_FEEDS)
+    s = _src(spark, source_dir, *PERSONLESS_FEEDS)
     return sales.orders_for_slices(s["order_items"], marts.order_fact(s))
 
 
@@ -217,7 +222,7 @@ def revenue_change_drivers_job(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def order_value_histogram_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales.order_value_histogram(_fact(spark, source_dir))
+    return sales.order_value_histogram(_personless_fact(spark, source_dir))
 
 
 def product_pairs_in_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -231,11 +236,11 @@ def state_delivery_performance_job(spark: SparkSession, source_dir: str) -> Data
 
 
 def delivery_stage_breakdown_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return delivery_reports.delivery_stage_breakdown(_fact(spark, source_dir))
+    return delivery_reports.delivery_stage_breakdown(_personless_fact(spark, source_dir))
 
 
 def review_score_by_delay_bucket_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = _src(spark, source_dir, *ORDER_FEEDS)
+    s = _src(spark, source_dir, *PERSONLESS_FEEDS)
     return delivery_reports.review_score_by_delay_bucket(marts.order_fact(s), s["order_reviews"])
 
 
@@ -314,7 +319,7 @@ def installment_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payment_item_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return payments.payment_item_reconciliation(_fact(spark, source_dir))
+    return payments.payment_item_reconciliation(_personless_fact(spark, source_dir))
 
 
 # --- customers -----------------------------------------------------------------------------

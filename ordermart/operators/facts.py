@@ -66,18 +66,19 @@ def order_measures(orders: DataFrame) -> DataFrame:
     )
 
 
-def fact_orders(orders: DataFrame, customers: DataFrame, reviews: DataFrame,
+def fact_orders(orders: DataFrame, customers: DataFrame | None, reviews: DataFrame,
                 payments: DataFrame, items: DataFrame) -> DataFrame:
     """Order fact: one row per kept order with person, delivery metrics and child rollups.
 
     Children are rolled up to order grain before joining, so extra payment or review rows
-    never multiply item values.  An order without children has NULL counts and sums.
+    never multiply item values.  An order without children has NULL counts and sums.  Reports that use
+    no column of the person pass no ``customers`` and save that join; the columns are NULL then.
     """
     base = order_measures(kept_orders(orders))
-    people = customers.select("customer_id", "customer_unique_id", "customer_state",
-                              "customer_city")
-    joined = (base.join(people, "customer_id", "left")
-              .join(review_rollup(reviews), "order_id", "left")
+    person = ("customer_unique_id", "customer_state", "customer_city")
+    base = (base.withColumns({c: F.lit(None).cast("string") for c in person}) if customers is None
+            else base.join(customers.select("customer_id", *person), "customer_id", "left"))
+    joined = (base.join(review_rollup(reviews), "order_id", "left")
               .join(payment_rollup(payments), "order_id", "left")
               .join(item_rollup(items), "order_id", "left"))
     money = {"total_payment_value", "total_items_price", "total_freight", "total_order_value"}

@@ -42,46 +42,47 @@ def _checks(table: str, failing: DataFrame) -> DataFrame:
         F.coalesce(F.col("failing_rows"), F.lit(0)).cast("long").alias("failing_rows"))
 
 
-def _unknown(copies: DataFrame, key: str, ref: DataFrame, ref_key: str) -> DataFrame:
-    """Rows (with their copies) whose ``key`` is missing from ``ref``; NULL keys included."""
+def _unknown(rows: DataFrame, key: str, ref: DataFrame, ref_key: str) -> DataFrame:
+    """Number of rows whose ``key`` is missing from ``ref``; NULL keys included.
+
+    Rows are counted per key first, so a hot key is one row in the join.
+    """
     keys = ref.select(F.col(ref_key).alias(key)).where(F.col(key).isNotNull()).distinct()
-    return copies.select(key, "copies").join(keys, key, "left_anti").agg(F.sum("copies"))
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    return counts.join(keys, key, "left_anti").agg(F.sum("rows"))
+
+
+#: Foreign keys: table -> (check, column, the table and column that it refers to).
+REFERENCES = {
+    **{feed: [("unknown_order", "order_id", "shop_orders", "order_id")] for feed in CHILD_FEEDS},
+    "order_items": [("unknown_order", "order_id", "shop_orders", "order_id"),
+                    ("unknown_product", "product_id", "products", "product_id"),
+                    ("unknown_seller", "seller_id", "sellers", "seller_id")],
+    "shop_orders": [("unknown_customer", "customer_id", "order_customers", "customer_id")],
+}
 
 
 def source_quality_report(src: dict[str, DataFrame]) -> DataFrame:
     """For every raw table and named check, the number of failing rows (0 included).
 
-    Each table is grouped once by all its columns into distinct rows with a copy count;
-    every check of that table is then a weighted count over those groups, and the
-    grouping's shuffle is reused across the checks of one report plan.
+    Whole rows are grouped only to find repeated ones; every other check reads the one or two
+    columns that it needs.
     """
-    copies = {t: df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
-              for t, df in src.items()}
-    c = F.col("copies")
     parts: list[DataFrame] = []
-    for table, g in copies.items():
-        measures = [F.sum(c - 1).alias("repeated_row")]
-        key = KEYED.get(table)
+    for table, rows in src.items():
+        copies = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+        parts.append(_checks(table, copies.agg(F.sum(F.col("copies") - 1).alias("repeated_row"))))
+        measures, key = [], KEYED.get(table)
         if key:
-            measures.append((F.sum(F.when(F.col(key).isNotNull(), c))
-                             - F.count_distinct(key)).alias("repeated_key"))
-            measures.append(F.sum(F.when(F.col(key).isNull(), c)).alias("null_key"))
-        if table == "shop_orders":
-            measures.append(F.sum(F.when(D.is_contradictory(), c)).alias("contradictory_delivery"))
-            measures.append(F.sum(F.when(F.col("order_purchase_timestamp").isNull(), c))
-                            .alias("null_purchase_time"))
-        row = g.agg(*measures)
-        unknown = []
-        if table in CHILD_FEEDS:
-            unknown.append(("unknown_order", "order_id", "shop_orders", "order_id"))
-        if table == "order_items":
-            unknown += [("unknown_product", "product_id", "products", "product_id"),
-                        ("unknown_seller", "seller_id", "sellers", "seller_id")]
+            measures += [(F.count(key) - F.count_distinct(key)).alias("repeated_key"),
+                         F.count_if(F.col(key).isNull()).alias("null_key")]
         if table == "shop_orders":
-            unknown.append(("unknown_customer", "customer_id", "order_customers", "customer_id"))
-        parts.append(_checks(table, row))
-        for name, fk, ref, ref_key in unknown:
-            parts.append(_checks(table, _unknown(g, fk, copies[ref], ref_key).toDF(name)))
+            measures += [F.count_if(D.is_contradictory()).alias("contradictory_delivery"),
+                         F.count_if(F.col("order_purchase_timestamp").isNull()).alias("null_purchase_time")]
+        if measures:
+            parts.append(_checks(table, rows.agg(*measures)))
+        for name, column, ref, ref_column in REFERENCES.get(table, []):
+            parts.append(_checks(table, _unknown(rows, column, src[ref], ref_column).toDF(name)))
     return reduce(DataFrame.unionByName, parts)
 
 

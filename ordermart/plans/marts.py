@@ -21,7 +21,8 @@ MART_TABLES = ("dim_date", "dim_customers", "dim_products", "dim_sellers", "dim_
 
 
 def order_fact(src: dict[str, DataFrame]) -> DataFrame:
-    return fact_orders(src["shop_orders"], src["order_customers"], src["order_reviews"],
+    """The order fact of the given feeds; without ``order_customers`` it names no persons."""
+    return fact_orders(src["shop_orders"], src.get("order_customers"), src["order_reviews"],
                        src["order_payments"], src["order_items"])
 
 

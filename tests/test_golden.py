@@ -15,6 +15,7 @@ import pytest
 from ordermart.operators import dimensions as dims
 from ordermart.operators.facts import contradictory_orders, fact_order_items, fact_orders, orphan_items
 from ordermart.operators.monthly import agg_order_monthly, mom_revenue_growth
+from ordermart.operators.sales import orders_for_slices
 from ordermart.schemas import SOURCE_SCHEMAS
 
 
@@ -209,3 +210,15 @@ def test_growth_guards(spark):
                    ("below_100_order_floor", None, None, None)]
     label = mom_revenue_growth(monthly, min_orders=10).collect()[3]["growth_status"]
     assert label == "below_10_order_floor"
+
+
+def test_an_order_with_several_lines_of_a_seller_counts_once(spark, src):
+    order = fact_orders(src["shop_orders"], None, src["order_reviews"], src["order_payments"],
+                        src["order_items"])
+    third = src["order_items"].where("order_id = 'o1' and order_item_id = 2").replace(2, 9, ["order_item_id"])
+    items = src["order_items"].unionByName(third)  # now three lines of s1 in o1
+    of_seller = orders_for_slices(items, order, "seller", "s1").collect()
+    assert {(r.order_id, r.slice_lines) for r in of_seller} == {("o1", 3), ("o2", 1)}
+    assert len(of_seller) == 2
+    of_product = orders_for_slices(items, order, "product", "p2").collect()
+    assert [(r.order_id, r.slice_lines) for r in of_product] == [("o1", 1)]
