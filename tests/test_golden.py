@@ -218,7 +218,7 @@ def test_an_order_with_several_lines_of_a_seller_counts_once(spark, src):
     third = src["order_items"].where("order_id = 'o1' and order_item_id = 2").replace(2, 9, ["order_item_id"])
     items = src["order_items"].unionByName(third)  # now three lines of s1 in o1
     of_seller = orders_for_slices(items, order, "seller", "s1").collect()
-    assert {(r.order_id, r.slice_lines) for r in of_seller} == {("o1", 3), ("o2", 1)}
-    assert len(of_seller) == 2
+    assert {(r.order_id, r.slice_lines) for r in of_seller} == {("o1", 3), ("o2", 1), ("o6", 1)}
+    assert len(of_seller) == 3
     of_product = orders_for_slices(items, order, "product", "p2").collect()
-    assert [(r.order_id, r.slice_lines) for r in of_product] == [("o1", 1)]
+    assert {(r.order_id, r.slice_lines) for r in of_product} == {("o1", 1), ("o5", 1), ("o6", 1)}
