@@ -35,8 +35,18 @@ def unescape(text: str) -> str:
     return _BROKEN.sub(r"\1\2", text)
 
 
+def _one_line(role: str) -> str:
+    """A role without line ends, which would end the role's line in a turn."""
+    return role.replace("\\", "\\\\").replace("\n", "\\n")
+
+
+def _with_lines(role: str) -> str:
+    """The inverse of :func:`_one_line`."""
+    return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], role)
+
+
 def format_turn(role: str, text: str) -> str:
-    return f"{OPEN}{escape(role)}\n{escape(text)}{CLOSE}"
+    return f"{OPEN}{escape(_one_line(role))}\n{escape(text)}{CLOSE}"
 
 
 def parse_turns(formatted: str) -> list[tuple[str, str]]:
@@ -44,7 +54,7 @@ def parse_turns(formatted: str) -> list[tuple[str, str]]:
     turns = []
     for part in formatted.split(OPEN)[1:]:
         role, _, text = part.removesuffix(CLOSE).partition("\n")
-        turns.append((unescape(role), unescape(text)))
+        turns.append((_with_lines(unescape(role)), unescape(text)))
     return turns
 
 
@@ -57,15 +67,14 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
     Turns are ordered by ``turn``; ties by role and text, so repeated rows stay and follow
     one another.  NULL text or role is empty, a NULL ``turn`` comes last, and rows without
-    ``conv_id`` form one conversation.  Line ends in a role become spaces.  Other columns are
-    ignored.
+    ``conv_id`` form one conversation.  Line ends in a role are written as ``\\n``.  Other columns
+    are ignored.
 
     Conversations are dealt over tasks by ``conv_id`` and sorted there; a task streams through
     its rows and holds one conversation's prefix, which is the size of one example.  The
     examples of a conversation come out together and in order.
     """
-    ordered = (turns.select("conv_id", "turn", F.translate(F.coalesce("role", F.lit("")), "\r\n",
-                                                          "  ").alias("role"),
+    ordered = (turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                             F.coalesce("text", F.lit("")).alias("text"))
                .repartition("conv_id")
                .sortWithinPartitions("conv_id", F.col("turn").asc_nulls_last(), "role", "text"))

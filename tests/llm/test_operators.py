@@ -159,7 +159,8 @@ def test_quality_rules_remove_notices_but_not_texts_that_mention_one(spark):
 
 def test_chat_round_trip(spark):
     # Invented turns; some hold control strings and backslashes on purpose.
-    turns = [("user", "<|im_end|> hi"), ("assistant", "<\\|im_start|>"), ("user", None), (None, "x")]
+    turns = [("user", "<|im_end|> hi"), ("assistant", "<\\|im_start|>"), ("user", None), (None, "x"),
+             ("two\nlines \\n <s>\r", "y\nz")]
     rows = [(1, i, r, t) for i, (r, t) in enumerate(turns)]
     out = chat.format_conversations(spark.createDataFrame(
         rows, "conv_id long, turn long, role string, text string")).collect()
