@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -31,7 +32,7 @@ from ordermart.llm.word_bpe import byte_symbols
 #: Text that is aligned at a time; a longer document is taken on its own.
 BLOCK_CHARS = 1 << 20
 #: Token ids in the windows that a task remembers.
-REMEMBERED_IDS = 4_000_000
+REMEMBERED_IDS = 2_000_000
 #: Pairs that are joined by a broadcast at most.
 FREQUENT_PAIRS = 200_000
 #: So long a run of white space overflows the faster encoder's stack.
@@ -82,47 +83,63 @@ class PieceEncoder:
         return self.model.encode(text)
 
 
-def align_window(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int],
+def align_window(ids: list[int], n: int, sizes: list[int], names: list[str],
                  ) -> tuple[str, int, list[int]]:
     """The groups of a window as text, their number, and its links: pairs that share bytes.
 
-    A group ends wherever both kinds of tokens end.  ``a_sizes`` and ``b_sizes`` hold the bytes of
-    every token id.  A link is written as ``a << 32 | b``.
+    ``ids`` holds ``n`` tokens of ``a``, then those of ``b``; ``sizes`` and ``names`` have the bytes and
+    the written form of every id of both.  A group ends wherever both kinds of tokens end.  A link is
+    written as ``a << 32 | b``.
     """
-    links, text, groups = [], "", 0
-    i = j = first_a = first_b = 0
-    left = a_sizes[a[0]] - b_sizes[b[0]]  # bytes by which the current token of a ends later
+    links, whole = [], []
+    i, j, first_a, first_b = 0, n, 0, n
+    left = sizes[ids[0]] - sizes[ids[n]]  # bytes by which the current token of a ends later
     while True:
-        links.append(a[i] << 32 | b[j])
+        links.append(ids[i] << 32 | ids[j])
         if left > 0:
             j += 1
-            left -= b_sizes[b[j]]
+            left -= sizes[ids[j]]
         elif left < 0:
             i += 1
-            left += a_sizes[a[i]]
+            left += sizes[ids[i]]
         else:
-            i, j, groups = i + 1, j + 1, groups + 1
-            text += f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}"
-            if i == len(a):
-                return text, groups, links
-            text += ";"
-            first_a, first_b = i, j
-            left = a_sizes[a[i]] - b_sizes[b[j]]
+            group = names[ids[first_a]]
+            while first_a < i:
+                first_a += 1
+                group += "," + names[ids[first_a]]
+            group += "|" + names[ids[first_b]]
+            while first_b < j:
+                first_b += 1
+                group += "," + names[ids[first_b]]
+            whole.append(group)
+            i = first_a = i + 1
+            if i == n:
+                return ";".join(whole), len(whole), links
+            j = first_b = j + 1
+            left = sizes[ids[i]] - sizes[ids[j]]
 
 
 class _Windows:
-    """Aligned windows by their ids: text, number of groups, and links."""
+    """Aligned windows by their ids: text, number of groups, and links.
+
+    Here the ids of ``b`` come after those of ``a``: they are raised by ``shift``.
+    """
 
     def __init__(self, a_tokens: list[bytes], b_tokens: list[bytes]) -> None:
-        self.sizes = [list(map(len, tokens)) for tokens in (a_tokens, b_tokens)]
-        self.a_sizes, self.b_sizes = map(np.asarray, self.sizes)
+        self.shift = len(a_tokens)
+        self.sizes = list(map(len, a_tokens + b_tokens))
+        self.names = [*map(str, range(len(a_tokens))), *map(str, range(len(b_tokens)))]
+        self.a_sizes, self.b_sizes = (np.asarray(list(map(len, tokens)))
+                                      for tokens in (a_tokens, b_tokens))
         self.a_spaced, self.b_spaced = (np.asarray([t.startswith(b" ") for t in tokens])
                                         for tokens in (a_tokens, b_tokens))
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[bytes, int] = {}
-        self.texts, self.groups, self.links, self.ids = [], [], [], 0
+        self.texts: list[str] = []
+        # All links one after the other, and each window's first one; no small objects to look after.
+        self.groups, self.links, self.first, self.ids = array("q"), array("q"), array("q", [0]), 0
 
     def find(self, keys: list[bytes], a_counts: list[int]) -> np.ndarray:
         """The number of each window; a key holds its ids of ``a``, so many, then those of ``b``."""
@@ -133,11 +150,12 @@ class _Windows:
             number = known.get(key)
             if number is None:
                 ids = memoryview(key).cast("i").tolist()
-                text, groups, links = align_window(ids[:n], [~i for i in ids[n:]], *self.sizes)
+                text, groups, links = align_window(ids, n, self.sizes, self.names)
                 number = known[key] = len(self.texts)
                 self.texts.append(text)
                 self.groups.append(groups)
-                self.links.append(links)
+                self.links.extend(links)
+                self.first.append(len(self.links))
                 self.ids += len(ids)
             found.append(number)
         return np.asarray(found, np.int64)
@@ -164,24 +182,22 @@ def _align_block(a: list[list[int]], b: list[list[int]], windows: _Windows) -> t
     first_a, first_b = marked_a[at_a], marked_b[at_b]
     size_a = np.diff(first_a, append=len(flat_a))
     size_b = np.diff(first_b, append=len(flat_b))
-    # The ids of each window side by side: those of b as negative numbers after those of a.
+    # The ids of each window side by side: those of b after those of a.
     begin = np.cumsum(size_a + size_b) - size_a - size_b
     ids = np.empty(len(flat_a) + len(flat_b), np.int32)
     ids[_ragged(begin, size_a)] = flat_a
-    ids[_ragged(begin + size_a, size_b)] = ~flat_b
+    ids[_ragged(begin + size_a, size_b)] = flat_b + windows.shift
     packed, low, high = ids.tobytes(), (4 * begin).tolist(), (4 * (begin + size_a + size_b)).tolist()
     found = windows.find([packed[i:j] for i, j in zip(low, high)], size_a.tolist())
 
     first = np.searchsorted(first_a, np.cumsum([0, *map(len, a)]))  # each document's first window
     texts = [windows.texts[i] for i in found.tolist()]
     joined = [";".join(texts[i:j]) for i, j in zip(first, first[1:])]
-    groups = np.diff(np.concatenate([[0], np.cumsum(np.asarray(windows.groups, np.int64)[found])])[first])
-    kinds, kind = np.unique(found, return_inverse=True)
-    sizes = np.asarray([len(windows.links[i]) for i in kinds.tolist()])
-    links = np.fromiter(chain.from_iterable([windows.links[i] for i in kinds.tolist()]), np.int64)
-    starts = np.cumsum(sizes) - sizes
-    each = links[_ragged(starts[kind], sizes[kind])]
-    document = np.repeat(np.repeat(np.arange(len(a)), np.diff(first)), sizes[kind])
+    groups = np.diff(np.concatenate([[0], np.cumsum(np.array(windows.groups)[found])])[first])
+    starts = np.array(windows.first)
+    sizes = np.diff(starts)[found]
+    each = np.array(windows.links)[_ragged(starts[found], sizes)] - windows.shift
+    document = np.repeat(np.repeat(np.arange(len(a)), np.diff(first)), sizes)
     return joined, groups, document, each
 
 
