@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: How the vocabulary's makers split text before merging bytes.
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -45,11 +46,14 @@ def _assign(begin: np.ndarray, end: np.ndarray, starts: np.ndarray, rule: str) -
 
 
 def count_section_tokens(documents: DataFrame, ranks_file: str, rule: str = "first",
-                         key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key, section, start, end, n_tokens`` for every line of every document.
-
-    Sections are lines; a line end belongs to the line it ends.  ``start`` and ``end`` are code
-    points.  ``rule`` says which section gets a token that crosses a boundary: that of its
+                         key: str = "doc_id", text: str = "text",
+                         sections: str | None = None) -> DataFrame:
+    """``key, section, start, end, n_tokens`` for every section of every document.
+
+    ``sections`` names a column with the first characters of each document's sections, in order;
+    text before the first of them belongs to it, and NULL or an empty list makes one section.
+    Without that column sections are lines; a line end belongs to the line it ends.  ``start`` and
+    ``end`` are code points.  Sections may be empty and then hold no token.  ``rule`` says which section gets a token that crosses a boundary: that of its
     ``first`` or ``last`` character, or the one with ``most`` of it.  NULL and empty texts have one
     empty section.  ``ranks_file`` holds the vocabulary as base64 tokens and ranks; its content
     travels with the tasks.  Repeated rows are counted each on their own.
@@ -71,7 +75,9 @@ def count_section_tokens(documents: DataFrame, ranks_file: str, rule: str = "fir
             for low in range(0, len(batch), 256):
                 out = [[], [], [], [], []]
                 rows = batch.slice(low, 256)
-                for doc, value in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
+                given = rows.column(2).to_pylist() if sections else [None] * len(rows)
+                for doc, value, begins in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist(),
+                                              given):
                     value = value or ""
                     data = np.frombuffer(value.encode(), np.uint8)
                     tokens = np.concatenate([np.asarray(encoding.encode_ordinary(p), np.int64)
@@ -80,7 +86,9 @@ def count_section_tokens(documents: DataFrame, ranks_file: str, rule: str = "fir
                     stop = np.cumsum(length[tokens])
                     # A token may begin or end inside a character: it covers that character.
                     begin = np.minimum(chars[stop - length[tokens]], max(len(value) - 1, 0))
-                    starts = np.concatenate([[0], chars[np.flatnonzero(data == 10) + 1]])
+                    later = (np.array((begins or [])[1:], np.int64).clip(0, len(value)) if sections
+                             else chars[np.flatnonzero(data == 10) + 1])
+                    starts = np.append(0, later)
                     section = _assign(begin, np.maximum(chars[stop], begin + 1), starts, rule)
                     out[0] += [doc] * len(starts)
                     out[1].append(np.arange(len(starts)))
@@ -93,7 +101,26 @@ def count_section_tokens(documents: DataFrame, ranks_file: str, rule: str = "fir
                     [key, "section", "start", "end", "n_tokens"])
 
     kind = dict(documents.dtypes)[key]
-    return documents.select(key, text).mapInArrow(count, f"`{key}` {kind}, {SECTIONS}")
+    columns = [key, text] + ([F.col(sections).cast("array<long>")] if sections else [])
+    return documents.select(*columns).mapInArrow(count, f"`{key}` {kind}, {SECTIONS}")
+
+
+def count_field_tokens(records: DataFrame, ranks_file: str, fields: Sequence[str],
+                       rule: str = "first", key: str = "doc_id", separator: str = "\n") -> DataFrame:
+    """``key, field, n_tokens`` for each of several text columns of every record.
+
+    The fields are encoded as one text, as a model reads them, with ``separator`` between two; it
+    counts for the field before it.  NULL counts as empty.
+    """
+    texts = [F.coalesce(F.col(f), F.lit("")) for f in fields]
+    starts = [F.lit(0)]
+    for text in texts[:-1]:
+        starts.append(starts[-1] + F.length(text) + len(separator))
+    joined = records.select(F.col(key).alias("key"), F.concat_ws(separator, *texts).alias("text"),
+                            F.array(*starts).alias("starts"))
+    counts = count_section_tokens(joined, ranks_file, rule, "key", "text", "starts")
+    names = F.array(*[F.lit(f) for f in fields])
+    return counts.select(F.col("key").alias(key), names[F.col("section")].alias("field"), "n_tokens")
 
 
 def _pieces(value: str) -> Iterator[str]:

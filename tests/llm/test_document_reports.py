@@ -5,6 +5,7 @@ All texts, addresses, numbers and turns are made up for the test.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import random
 import re
@@ -118,7 +119,6 @@ def test_line_tokens(spark, folder, documents):
     got = defaultdict(list)
     for r in queries.count_line_tokens(spark, folder).collect():
         got[r.doc_id].append((r.section, r.start, r.end, r.n_tokens))
-    import base64
     with open(ranks, "rb") as file:
         vocabulary = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
     encoding = tiktoken.Encoding("test", pat_str=token_counts.PATTERN, mergeable_ranks=vocabulary, special_tokens={})
@@ -135,6 +135,36 @@ def test_line_tokens(spark, folder, documents):
         assert sorted(got[doc_id]) == [(i, a, b, n) for i, (a, b, n) in enumerate(zip(bounds, bounds[1:], counts))]
 
 
+def test_tokens_of_fields_and_given_sections(spark):
+    ranks = token_counts.default_ranks()
+    with open(ranks, "rb") as file:
+        vocabulary = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
+    encoding = tiktoken.Encoding("test", pat_str=token_counts.PATTERN, mergeable_ranks=vocabulary, special_tokens={})
+    rows = [(1, "A title", None, "The body of it, été"), (2, None, None, None), (3, "", "by no one", ""),
+            (3, "", "by no one", "")]
+    records = spark.createDataFrame(rows, "field long, title string, author string, body string")
+    got = token_counts.count_field_tokens(records, ranks, ["title", "author", "body"], key="field").toDF("id", "name", "n")
+    expected = Counter()
+    for id, *texts in rows:
+        texts = [t or "" for t in texts]
+        joined, bounds = "\n".join(texts), [0, len(texts[0]) + 1, len(texts[0] + texts[1]) + 2]
+        at = 0
+        for token in encoding.encode_ordinary(joined):
+            first = len(joined.encode()[:at].decode(errors="ignore"))
+            expected[id, ["title", "author", "body"][sum(b <= first for b in bounds) - 1]] += 1
+            at += len(encoding.decode_single_token_bytes(token))
+    found = Counter()
+    for r in got.collect():
+        found[r.id, r.name] += r.n
+    assert got.count() == 12 and +found == expected
+
+    parts = spark.createDataFrame([(1, "one two three", [0, 4, 4, 99]), (2, "one two", None), (3, None, [5, 7])],
+                                  "doc_id long, text string, at array<int>")
+    counted = token_counts.count_section_tokens(parts, ranks, "last", sections="at").collect()
+    assert [(r.doc_id, r.start, r.end, r.n_tokens) for r in counted] == [
+        (1, 0, 4, 1), (1, 4, 4, 0), (1, 4, 13, 2), (1, 13, 13, 0), (2, 0, 7, 2), (3, 0, 0, 0), (3, 0, 0, 0)]
+
+
 def test_mix(spark, folder, documents):
     size = {i: len(WORD.findall(r.text or "")) for i, r in documents.items()}
     by_source = Counter()

@@ -154,7 +154,22 @@ def test_quality_rules_remove_notices_but_not_texts_that_mention_one(spark):
     clean = quality_rules.clean_documents(spark.createDataFrame(
         list(rows.items()), "doc_id long, text string"))
     assert {r.doc_id: r.text for r in clean.collect()} == {
-        1: mention, 2: f"{prose(8, 30)}\n{mention}\n", 3: "Short text.\n"}
+        1: mention, 2: f"{prose(8, 30)}\n{mention}\n", 3: f"Short text.\n{licence}"}
+
+
+def test_quality_rules_remove_lines_common_to_many_documents(spark):
+    # Made-up texts: a footer between ever other lines, and two groups of copies.
+    footer = "Read more stories like this one"
+    lines = [prose(900 + k, 12) for k in range(12)]
+    texts = [f"{prose(k, 15)}\n{prose(100 + k, 15)}\n{footer}" for k in range(12)]
+    texts += ["\n".join(lines)] * 12
+    texts += ["\n".join(f"{line} changed{k}" if k == n else line for n, line in enumerate(lines))
+              for k in range(12)]
+    texts += [f"{footer}\nonly a few words", None, ""]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in quality_rules.clean_documents(rows).collect()}
+    assert clean == {k: t.removesuffix(footer) if k < 12 else t
+                     for k, t in enumerate(texts) if t and len(t.split()) >= 10}
 
 
 def test_chat_round_trip(spark):
