@@ -96,8 +96,8 @@ def common_lines(documents: DataFrame, rules: Rules = Rules(), text: str = "text
     places = stored(documents.select(text).mapInArrow(
         cut, ", ".join(f"{c} long" for c in ["line", *around])).distinct(), "line-places")
     enough = max(rules.common_documents, documents.count() * rules.common_per_mille // 1000)
-    frequent = places.groupBy("line").agg(F.count(F.lit(1)).alias("places")).where(
-        F.col("places") >= enough)
+    frequent = stored(places.groupBy("line").agg(F.count(F.lit(1)).alias("places"))
+                      .where(F.col("places") >= enough), "frequent-lines")
     varied = (places.join(frequent, "line").groupBy("line", "places")
               .agg(F.greatest(*[F.count_distinct(c) for c in around]).alias("varied"))
               .where("10 * varied >= 9 * places"))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
+from urllib.parse import urlparse
 
 import pytest
 
 from ordermart.llm import chat, decontamination, mixing, near_duplicates, personal_data
-from ordermart.llm import quality_model, quality_rules, repeats, sharding
+from ordermart.llm import quality_model, quality_rules, repeats, sharding, tables
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -200,3 +202,16 @@ def test_quality_model_learns_and_scores_empty_texts(spark, docs):
     got = quality_model.score_documents(docs, model)
     assert all(0 <= r.score <= 1 for r in got.collect())
     assert got.where("doc_id = 7").first().score > 0.5
+
+
+def test_only_the_result_of_a_step_stays_stored(spark):
+    inner = []
+
+    def step():
+        inner.append(tables.stored(spark.range(5), "test-inner"))
+        return inner[0].where("id > 2")
+
+    kept = tables.stored(spark.range(3), "test-outer")
+    result = tables.stored_alone(step, "test-result")
+    assert sorted(r.id for r in result.collect()) == [3, 4] and kept.count() == 3
+    assert not os.path.exists(urlparse(os.path.dirname(inner[0].inputFiles()[0])).path)
