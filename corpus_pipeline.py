@@ -1,15 +1,17 @@
 """From raw documents to sharded training text, in five stages.
 
 Each stage takes the session, what its predecessor kept and the folder of tables, and its result
-is stored before the next one reads it.
+is stored before the next one reads it.  Tables that a stage writes on the way are deleted then.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.llm import decontamination, mixing, near_duplicates, quality_rules, sharding
-from ordermart.llm.tables import read_table, stored
+from ordermart.llm.tables import read_table, stored_alone
 
 SHARDS = 8
 
@@ -51,5 +53,5 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = stored_alone(partial(stage, spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
