@@ -6,8 +6,8 @@ the folder; executors parse and write the files.  Known feeds are read by header
 and cast by name to their declared schema, so zip prefixes keep leading zeros and column
 order in the file does not matter; any other CSV keeps Spark's type inference.
 
-Quoted line breaks need ``multiLine``, which makes a file unsplittable, so it is switched
-on only for feeds that carry free text (and for unknown files, to be safe).
+Feeds that carry free text (and unknown files, to be safe) may have quoted line breaks.  Spark's
+reader gives such a file to a single task, so their records are found first, by many tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.schemas import SOURCE_SCHEMAS
+from ordermart.sources.csv_records import csv_records
 from ordermart.sources.store import replace_table, rows_report
 
 FREE_TEXT_FEEDS = frozenset({"order_reviews"})
@@ -40,11 +41,13 @@ def list_csv_files(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One CSV file with a header line; known feeds are cast to their declared schema."""
     schema = SOURCE_SCHEMAS.get(name)
+    free_text = schema is None or name in FREE_TEXT_FEEDS
     reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-              .option("multiLine", schema is None or name in FREE_TEXT_FEEDS))
+              .option("multiLine", free_text))
+    source = csv_records(spark, path) if free_text else path
     if schema is None:
-        return reader.option("inferSchema", True).csv(path)
-    raw = reader.csv(path)  # every column as text
+        return reader.option("inferSchema", True).csv(source)
+    raw = reader.csv(source)  # every column as text
     cols = []
     for field in schema.fields:
         text = F.col(field.name)
