@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from ordermart.schemas import SOURCE_SCHEMAS
 from ordermart.sources.csv_folder import (FREE_TEXT_FEEDS, MISSING_TOKENS, list_csv_files,
                                           read_csv_table)
+from ordermart.sources.csv_records import csv_records
 from ordermart.sources.store import read_table, replace_table
 
 REJECTS = "rejected_records"
@@ -31,7 +32,7 @@ def _checked(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, list
     columns = spark.read.options(**options).csv(path).columns
     schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, "_record"]])
     rows = (spark.read.options(**options, columnPruning=False, columnNameOfCorruptRecord="_record")
-            .schema(schema).csv(path))
+            .schema(schema).csv(csv_records(spark, path) if name in FREE_TEXT_FEEDS else path))
     return rows, columns
 
 
